@@ -32,17 +32,20 @@ def replace_by_key(
     """
     target_key = target_key or key
     scope = list(scope)
-    keyed = source.where(F.col(key).isNotNull())
-    latest = keyed.groupBy(*scope, key).agg(F.max(batch_order).alias("_latest"))
-    winners = (
-        keyed.join(latest, [*scope, key], "inner")
-        .where(F.col(batch_order) == F.col("_latest"))
-        .drop("_latest", batch_order)
+    latest = (
+        source.where(F.col(key).isNotNull())
+        .groupBy(*scope, F.col(key).alias(target_key))
+        .agg(F.max(batch_order).alias("_latest"))
     )
-    named = latest.select(*scope, F.col(key).alias(target_key))
-    kept = target.join(named, [*scope, target_key], "left_anti")
-    appended_null = source.where(F.col(key).isNull()).drop(batch_order)
-    return kept.unionByName(winners, allowMissingColumns=True).unionByName(appended_null, allowMissingColumns=True)
+    stored = target.withColumn(batch_order, F.lit(None).cast(source.schema[batch_order].dataType))
+    incoming = source.withColumnRenamed(key, target_key) if key != target_key else source
+    both = stored.unionByName(incoming, allowMissingColumns=True)
+    # A stored row survives when no batch names its key; an incoming row when its
+    # batch is the latest naming its key. Null keys never match, so they all stay.
+    kept = both.join(latest, [*scope, target_key], "left").where(
+        F.col("_latest").isNull() | (F.col(batch_order) == F.col("_latest"))
+    )
+    return kept.drop("_latest", batch_order)
 
 
 def upsert_by_keys(

@@ -21,7 +21,7 @@ from rigsync.operators.lookup import resolve_ids
 from rigsync.operators.merge import upsert_by_keys
 from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, union_all
 from rigsync.sources.tables import Tables
-from rigsync.sources.uploads import has_header, upload_context
+from rigsync.sources.uploads import cached_upload_context, has_header
 
 LOAD = "production"
 SHEET = "PRODUCCION"
@@ -68,7 +68,7 @@ def typed_rows(rows: DataFrame) -> DataFrame:
 
 def production_uploads(t: Tables) -> DataFrame:
     """Per-file facts of production uploads."""
-    return upload_context(t.uploads, t.wellheader).where(F.col("load_kind") == LOAD)
+    return cached_upload_context(t).where(F.col("load_kind") == LOAD)
 
 
 def resolved_rows(t: Tables, ctx: DataFrame | None = None, distinct_rows: bool = False) -> DataFrame:

@@ -30,6 +30,13 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.overrides = dict(overrides or {})
+        self._memo: dict[str, DataFrame] = {}
+
+    def memo(self, name: str, build) -> DataFrame:
+        """Build a derived frame once per ``Tables`` and reuse the same plan everywhere."""
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:

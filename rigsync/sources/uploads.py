@@ -105,6 +105,15 @@ def upload_context(uploads: DataFrame, wellheader: DataFrame) -> DataFrame:
     )
 
 
+def cached_upload_context(t) -> DataFrame:
+    """Upload facts for a ``Tables``, built once and cached.
+
+    One row per received file: small next to the sheet rows, and read by every
+    stage of every load, so caching it keeps plans short and avoids rescans.
+    """
+    return t.memo("upload_context", lambda: upload_context(t.uploads, t.wellheader).cache())
+
+
 def has_header(name: str) -> Column:
     """True when the file's cleaned header list holds ``name`` exactly."""
     return F.coalesce(F.array_contains(F.col("load_keys"), name), F.lit(False))
