@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rigsync.functions.text import col_, strip_ws
+from rigsync.functions.sql import ident, lit
+from rigsync.functions.text import col_, strip_sql, strip_ws
 
 # A plain decimal: optional sign, digits with an optional fraction or a dot and
 # digits, optional exponent. Anything else (thousand separators, 'N/A', 'nan',
@@ -18,26 +19,65 @@ DATE_CELL = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0
 SERIAL_EPOCH = "1899-12-30"
 
 
+# A valid date-time cell: calendar shape and in-range clock fields.
+_DATE_CELL_STRICT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$"
+
+
+def comma_decimal_sql(x: str) -> str:
+    s = f"translate({strip_sql(x)}, ',', '.')"
+    return f"CASE WHEN {s} RLIKE {lit(PLAIN_DECIMAL)} THEN try_cast({s} AS DOUBLE) END"
+
+
+def plain_decimal_sql(x: str) -> str:
+    s = strip_sql(x)
+    return f"CASE WHEN {s} RLIKE {lit(PLAIN_DECIMAL)} THEN try_cast({s} AS DOUBLE) END"
+
+
+def plain_integer_sql(x: str, type_name: str = "int") -> str:
+    s = strip_sql(x)
+    return f"CASE WHEN {s} RLIKE {lit(PLAIN_INTEGER)} THEN try_cast({s} AS {type_name}) END"
+
+
+def date_to_serial_sql(x: str) -> str:
+    day = f"try_to_date(substr({x}, 1, 10), 'yyyy-MM-dd')"
+    clock = (
+        f"(cast(substr({x}, 12, 2) AS INT) * 3600 + cast(substr({x}, 15, 2) AS INT) * 60"
+        f" + cast(substr({x}, 18) AS DOUBLE)) / 86400.0"
+    )
+    return (
+        f"CASE WHEN {x} RLIKE {lit(_DATE_CELL_STRICT)} AND {day} IS NOT NULL"
+        f" THEN datediff({day}, DATE'{SERIAL_EPOCH}') + {clock} END"
+    )
+
+
 def plain_decimal(c: str | Column) -> Column:
     """The stripped cell as DOUBLE when it is a plain dot decimal, else null."""
+    if isinstance(c, str):
+        return F.expr(plain_decimal_sql(ident(c)))
     s = strip_ws(c)
     return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
 
 
 def comma_decimal(c: str | Column) -> Column:
     """Stripped cell with every comma read as a decimal point: '1,5' is 1.5, '1,234.5' null."""
+    if isinstance(c, str):
+        return F.expr(comma_decimal_sql(ident(c)))
     s = F.translate(strip_ws(c), ",", ".")
     return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
 
 
 def plain_integer(c: str | Column, type_name: str = "int") -> Column:
     """The stripped cell as an integer of the given type when it is a plain integer in range."""
+    if isinstance(c, str):
+        return F.expr(plain_integer_sql(ident(c), type_name))
     s = strip_ws(c)
     return F.when(s.rlike(PLAIN_INTEGER), s.try_cast(type_name))
 
 
 def date_to_serial(c: str | Column) -> Column:
     """Spreadsheet serial of a date-time cell: days since 1899-12-30, fraction kept."""
+    if isinstance(c, str):
+        return F.expr(date_to_serial_sql(ident(c)))
     c = col_(c)
     day = F.try_to_date(F.regexp_extract(c, DATE_CELL, 1), "yyyy-MM-dd")
     hours = F.regexp_extract(c, DATE_CELL, 2).try_cast("int")
@@ -49,13 +89,28 @@ def date_to_serial(c: str | Column) -> Column:
 
 
 def coerce_numeric(c: str | Column, is_date_cell: Column | None = None) -> Column:
-    """Read a numeric sheet column: date cells give their serial, text takes comma decimals."""
+    """Read a numeric sheet column: date cells give their serial, text takes comma decimals.
+
+    With a column name and no marker column given, ``date_cells`` (the row's list of
+    date-typed columns) decides, all in one SQL expression.
+    """
+    if isinstance(c, str) and is_date_cell is None:
+        x = ident(c)
+        return F.expr(
+            f"CASE WHEN coalesce(array_contains(date_cells, {lit(c)}), false) THEN {date_to_serial_sql(x)}"
+            f" ELSE {comma_decimal_sql(x)} END"
+        )
     value = comma_decimal(c)
     if is_date_cell is None:
         return value
     return F.when(is_date_cell, date_to_serial(c)).otherwise(value)
 
 
+def comma_decimal_only(c: str) -> Column:
+    """Comma-decimal reading of a column that never holds date cells."""
+    return F.expr(comma_decimal_sql(ident(c)))
+
+
 def round_to_int(c: Column) -> Column:
     """Round half away from zero and cast to INT; null when out of range."""
     return F.round(c, 0).try_cast("int")

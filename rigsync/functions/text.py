@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rigsync.functions.sql import ident, lit
+
 # Characters counted as white space when stripping keys and headers: every Unicode
 # white-space character (tab to carriage return, space, next line, no-break space,
 # ogham space, en quad to hair space, line and paragraph separators, narrow no-break
@@ -24,9 +26,24 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_sql(x: str) -> str:
+    """SQL text stripping white space of every kind from both ends of ``x``."""
+    return f"regexp_replace({x}, {lit(_EDGE_WS)}, '')"
+
+
+def marker_sql(x: str) -> str:
+    return f"coalesce(upper({strip_sql(x)}) = {lit(TEMPLATE_MARKER)}, false)"
+
+
+def blank_sql(x: str) -> str:
+    return f"({x} IS NULL OR {strip_sql(x)} = '')"
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space of every kind; case and inner text stay."""
-    return F.regexp_replace(col_(c), _EDGE_WS, "")
+    if isinstance(c, str):
+        return F.expr(strip_sql(ident(c)))
+    return F.regexp_replace(c, _EDGE_WS, "")
 
 
 def drop_ws_and_underscores(c: str | Column) -> Column:
@@ -36,7 +53,8 @@ def drop_ws_and_underscores(c: str | Column) -> Column:
 
 def is_blank(c: str | Column) -> Column:
     """True for null, empty or white-space-only cells ("not provided")."""
-    c = col_(c)
+    if isinstance(c, str):
+        return F.expr(blank_sql(ident(c)))
     return c.isNull() | (strip_ws(c) == F.lit(""))
 
 
@@ -48,6 +66,8 @@ def blank_to_null(c: str | Column) -> Column:
 
 def is_marker(c: str | Column) -> Column:
     """True when the stripped, upper-cased key is the template marker; false for null."""
+    if isinstance(c, str):
+        return F.expr(marker_sql(ident(c)))
     return F.coalesce(F.upper(strip_ws(c)) == F.lit(TEMPLATE_MARKER), F.lit(False))
 
 

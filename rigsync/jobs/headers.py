@@ -65,9 +65,9 @@ def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
     date_cell, freq_cell = hdr.provided("well_creation_date"), hdr.provided("realtime_frequency")
     return rows.select(
         "upload_id", "row_no",
-        F.when(date_cell.isNull(), F.lit(day)).otherwise(parse_day(date_cell)).alias("well_creation_date"),
+        F.when(date_cell.isNull(), F.lit(day)).otherwise(parse_day("well_creation_date")).alias("well_creation_date"),
         F.when(freq_cell.isNull(), F.lit(hdr.DEFAULTS["realtime_frequency"]))
-        .otherwise(plain_integer(freq_cell, "int")).cast("int").alias("realtime_frequency"),
+        .otherwise(plain_integer("realtime_frequency", "int")).cast("int").alias("realtime_frequency"),
     )
 
 

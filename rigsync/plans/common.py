@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,30 +106,71 @@ def reportable(all_issues: DataFrame, files: DataFrame) -> DataFrame:
     return judged.where(keep).drop("failed_stage")
 
 
-@dataclass
+class LazyFrames(Mapping):
+    """A name-to-DataFrame mapping whose frames are built on first access.
+
+    Building a DataFrame costs driver round trips even before anything runs, so a
+    load only builds the outputs a caller actually reads.
+    """
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame] | DataFrame]):
+        self._builders = dict(builders)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            b = self._builders[name]
+            self._built[name] = b() if callable(b) else b
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 class LoadResult:
-    """Outputs of one load over many files.
+    """Outputs of one load over many files; each may be given as a zero-argument builder.
 
     tables: the new contents of every target the load changes.
     files: one row per upload of the load's kind: upload_id, tenant, applied, failed_stage.
     issues: errors and warnings (ISSUE_SCHEMA).
     summary: per upload and target table, what the load did.
     rejects: rows refused with a reason, when the load quarantines rows.
+    extra: further named frames (for example the stacked daily tables).
     """
 
-    name: str
-    tables: dict[str, DataFrame]
-    files: DataFrame
-    issues: DataFrame
-    summary: DataFrame
-    rejects: DataFrame | None = None
-    extra: dict[str, DataFrame] = field(default_factory=dict)
+    def __init__(self, name: str, tables, files, issues, summary, rejects=None, extra=None):
+        self.name = name
+        self.tables = LazyFrames(tables)
+        self.extra = LazyFrames(extra or {})
+        self._parts = LazyFrames({"files": files, "issues": issues, "summary": summary,
+                                  **({"rejects": rejects} if rejects is not None else {})})
+
+    @property
+    def files(self) -> DataFrame:
+        return self._parts["files"]
+
+    @property
+    def issues(self) -> DataFrame:
+        return self._parts["issues"]
+
+    @property
+    def summary(self) -> DataFrame:
+        return self._parts["summary"]
+
+    @property
+    def rejects(self) -> DataFrame | None:
+        return self._parts["rejects"] if "rejects" in self._parts else None
 
 
 def file_status(ctx_rows: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
     """Per upload, the first stage whose check fails (``failed_stage``) and ``applied``.
 
-    ``checks`` are (stage, passed) columns evaluated on one row per upload.
+    ``checks`` are (stage, passed) columns evaluated on one row per upload. Loads
+    cache the result: it is one row per file, and tables, issues and summaries all
+    read it, so the row-level aggregation behind it runs once.
     """
     failed = None
     for stage, passed in checks:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsync.functions.dates import parse_utc
-from rigsync.functions.numbers import coerce_numeric, round_to_int
+from rigsync.functions.numbers import coerce_numeric, comma_decimal_only, round_to_int
 from rigsync.functions.text import is_marker, strip_ws
 from rigsync.operators.labels import bounded_labels
 from rigsync.operators.merge import replace_by_key
@@ -64,8 +64,19 @@ def running_cell() -> Column:
 
 
 def _number(name: str) -> Column:
-    is_date = F.array_contains(F.coalesce(F.col("date_cells"), F.array().cast("array<string>")), name)
-    return F.when(has_header(name), coerce_numeric(F.col(name), is_date))
+    """A numeric sheet column read by coerce_numeric, null when the file lacks the header."""
+    return F.when(has_header(name), coerce_numeric(name))
+
+
+def running_instant() -> Column:
+    """Installation start as a UTC instant (running, else INSTALL DATE)."""
+    return F.when(has_header("running"), parse_utc("running")).when(
+        has_header("INSTALL DATE"), parse_utc("install_date")
+    )
+
+
+def time_stamp_instant() -> Column:
+    return F.when(has_header("time_stamp"), parse_utc("time_stamp"))
 
 
 def esp_values(rows: DataFrame) -> DataFrame:
@@ -73,8 +84,8 @@ def esp_values(rows: DataFrame) -> DataFrame:
     return rows.select(
         "tenant",
         "well",
-        parse_utc(_cell("time_stamp")).alias("time_stamp"),
-        parse_utc(running_cell()).alias("running"),
+        time_stamp_instant().alias("time_stamp"),
+        running_instant().alias("running"),
         *[_cell(c).alias(c) for c in DBESP_TEXT],
         *[_number(c).alias(c) for c in (*PUMP_COEFFICIENTS, *SECOND_PUMP_COEFFICIENTS)],
         *[F.lit(v).cast("int").alias(k) for k, v in ESP_CONSTANTS.items()],
@@ -87,8 +98,8 @@ def gl_values(rows: DataFrame) -> DataFrame:
     return rows.select(
         "tenant",
         "well",
-        parse_utc(_cell("time_stamp")).alias("time_stamp"),
-        parse_utc(running_cell()).alias("running"),
+        time_stamp_instant().alias("time_stamp"),
+        running_instant().alias("running"),
         *[_number(c).alias(c) for c in DBGL_NUMBERS],
         round_to_int(_number("valve_count")).alias("valve_count"),
         _cell("notes").alias("notes"),
@@ -116,8 +127,8 @@ def valve_values(rows: DataFrame) -> DataFrame:
     return rows.select(
         "tenant",
         "wellname",
-        round_to_int(coerce_numeric(F.col("valve_no"))).alias("valve_no"),
-        *[coerce_numeric(F.col(c)).alias(c) for c in VALVE_NUMBERS],
+        round_to_int(comma_decimal_only("valve_no")).alias("valve_no"),
+        *[comma_decimal_only(c).alias(c) for c in VALVE_NUMBERS],
         "valve_type",
         F.col("tenant_typed").alias("company"),
         F.col("file_order").alias("_batch"),
@@ -225,7 +236,7 @@ def interval_windows(rows: DataFrame) -> DataFrame:
     """
     return (
         rows.where(~F.col("marker") & F.col("well").isNotNull())
-        .select("tenant", "well", parse_utc(running_cell()).alias("running"))
+        .select("tenant", "well", running_instant().alias("running"))
         .where(F.col("running").isNotNull())
         .groupBy("tenant", "well")
         .agg(F.min("running").alias("_start"))
@@ -358,20 +369,21 @@ def load_esp(t: Tables, as_of: dt.datetime) -> LoadResult:
     """Apply every ESP upload, in arrival order, to dbesp and flag later well tests."""
     ctx = config_uploads(t, "esp")
     rows = config_rows(t, ctx, "esp")
-    findings = esp_rule_findings(rows, ctx)
-    files = config_files(ctx, rows, "esp", None)
+    files = config_files(ctx, rows, "esp", None).cache()
     applied_rows = rows.join(files.where("applied").select("upload_id"), "upload_id", "left_semi")
     data = applied_rows.where(~F.col("marker"))
     source = esp_values(data)
-    dbesp = replace_by_key(t.dbesp, source, "well", "_batch", ["tenant"])
-    windows_rows = data.where(F.col("well").isNotNull()).where(parse_utc(running_cell()).isNotNull())
-    welltest = flag_interval(t.welltest, interval_windows(data), as_of)
+    windows_rows = data.where(F.col("well").isNotNull()).where(running_instant().isNotNull())
     return LoadResult(
         name="esp",
-        tables={"dbesp": dbesp.select(*t.dbesp.columns), "welltest": welltest},
-        files=files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
-        issues=_config_issues("esp", "esp", files, findings, duplicate_keys(rows)),
-        summary=_summary("esp", files, {"dbesp": source}, windows_rows),
+        tables={
+            "dbesp": lambda: replace_by_key(t.dbesp, source, "well", "_batch", ["tenant"]).select(*t.dbesp.columns),
+            "welltest": lambda: flag_interval(t.welltest, interval_windows(data), as_of),
+        },
+        files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
+        issues=lambda: _config_issues("esp", "esp", files, esp_rule_findings(rows, ctx), duplicate_keys(rows)),
+        summary=lambda: _summary("esp", files, {"dbesp": source}, windows_rows),
+        extra={"windows": lambda: interval_windows(data)},
     )
 
 
@@ -380,28 +392,28 @@ def load_gas_lift(t: Tables, as_of: dt.datetime) -> LoadResult:
     ctx = config_uploads(t, "gl")
     rows = config_rows(t, ctx, "gl")
     valves = valve_rows(t, ctx)
-    files = config_files(ctx, rows, "gl", valves)
+    files = config_files(ctx, rows, "gl", valves).cache()
     applied = files.where("applied")
     data = rows.join(applied.select("upload_id"), "upload_id", "left_semi").where(~F.col("marker"))
     source = gl_values(data)
-    dbgl = replace_by_key(t.dbgl, source, "well", "_batch", ["tenant"])
     usable_valves = applied.where(F.col("valve_status") == "ok").select("upload_id")
     valve_source = valve_values(
         valves.join(usable_valves, "upload_id", "left_semi").where(~F.col("marker"))
     )
-    installrecordgl = replace_by_key(t.installrecordgl, valve_source, "wellname", "_batch", ["tenant"])
-    windows_rows = data.where(F.col("well").isNotNull()).where(parse_utc(running_cell()).isNotNull())
-    welltest = flag_interval(t.welltest, interval_windows(data), as_of)
+    windows_rows = data.where(F.col("well").isNotNull()).where(running_instant().isNotNull())
     return LoadResult(
         name="gl",
         tables={
-            "dbgl": dbgl.select(*t.dbgl.columns),
-            "installrecordgl": installrecordgl.select(*t.installrecordgl.columns),
-            "welltest": welltest,
+            "dbgl": lambda: replace_by_key(t.dbgl, source, "well", "_batch", ["tenant"]).select(*t.dbgl.columns),
+            "installrecordgl": lambda: replace_by_key(
+                t.installrecordgl, valve_source, "wellname", "_batch", ["tenant"]
+            ).select(*t.installrecordgl.columns),
+            "welltest": lambda: flag_interval(t.welltest, interval_windows(data), as_of),
         },
-        files=files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
-        issues=_config_issues("gl", "gl", files, None, duplicate_keys(rows)),
-        summary=_summary("gl", files, {"dbgl": source, "installrecordgl": valve_source}, windows_rows),
+        files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
+        issues=lambda: _config_issues("gl", "gl", files, None, duplicate_keys(rows)),
+        summary=lambda: _summary("gl", files, {"dbgl": source, "installrecordgl": valve_source}, windows_rows),
+        extra={"windows": lambda: interval_windows(data)},
     )
 
 

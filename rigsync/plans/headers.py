@@ -47,8 +47,10 @@ def target_columns(wellheader: DataFrame) -> list[str]:
     return [c for c in wellheader.columns if c != "tenant"]
 
 
-def typed_cell(cell: Column, data_type: T.DataType) -> Column:
-    """A non-blank cell read as the column's type, null when it does not have that type."""
+def typed_cell(cell: str | Column, data_type: T.DataType) -> Column:
+    """A cell read as the column's type, null when it does not have that type."""
+    if isinstance(data_type, T.StringType):
+        return F.col(cell) if isinstance(cell, str) else cell
     if isinstance(data_type, T.DoubleType):
         return plain_decimal(cell)
     if isinstance(data_type, T.IntegerType):
@@ -57,7 +59,17 @@ def typed_cell(cell: Column, data_type: T.DataType) -> Column:
         return plain_integer(cell, "bigint")
     if isinstance(data_type, T.DateType):
         return parse_day(cell)
-    return cell.cast(data_type)
+    return (F.col(cell) if isinstance(cell, str) else cell).cast(data_type)
+
+
+def typed_provided(name: str, data_type: T.DataType) -> Column:
+    """The provided cell of a master column typed, null when blank, absent or invalid."""
+    return F.when(provided(name).isNotNull(), typed_cell(name, data_type))
+
+
+def invalid_provided(name: str, data_type: T.DataType) -> Column:
+    """True when a provided cell does not have its column's type."""
+    return provided(name).isNotNull() & typed_cell(name, data_type).isNull()
 
 
 def header_uploads(t: Tables, kind: str) -> DataFrame:
@@ -111,9 +123,8 @@ def patch_frame(rows: DataFrame, wellheader: DataFrame) -> DataFrame:
     return rows.where(F.col("_key").isNotNull() & ~is_marker("_key")).select(
         "upload_id", "row_no", "tenant", F.col("_key").alias(KEY),
         F.struct("received_at", "upload_id", "row_no").alias("_order"),
-        *[typed_cell(provided(c), schema[c].dataType).alias(c) for c in cols],
-        *[(provided(c).isNotNull() & typed_cell(provided(c), schema[c].dataType).isNull()).alias(f"_bad_{c}")
-          for c in cols],
+        *[typed_provided(c, schema[c].dataType).alias(c) for c in cols],
+        *[invalid_provided(c, schema[c].dataType).alias(f"_bad_{c}") for c in cols],
         F.greatest(*[provided(c).isNotNull().cast("int") for c in cols]).cast("boolean").alias("_any"),
     )
 
@@ -173,39 +184,44 @@ def load_header_update(t: Tables) -> LoadResult:
     rows = header_rows(t, ctx)
     wellheader = t.wellheader
     patches = patch_frame(rows, wellheader)
-    files = update_files(ctx, rows, patches, wellheader)
+    files = update_files(ctx, rows, patches, wellheader).cache()
     applied = patches.join(files.where("applied").select("upload_id"), "upload_id", "left_semi")
-    new = apply_patches(wellheader, applied)
-    f = files.withColumn("tenant", F.col("tenant_code"))
-    unmatched = unmatched_patches(applied, wellheader)
-    errs = _front_errors("header_update", f) + [
-        issues(f.where(F.col("failed_stage") == "target"), "header_update", "target", "conform_to_target", ERROR,
-               "no column of the sheet is a well-master column", sheet="WELLHEADER"),
-        issues(f.where(F.col("failed_stage") == "rules"), "header_update", "rules", "check_types", ERROR,
-               "cells that do not have their column's type", sheet="WELLHEADER"),
-    ]
-    warns = [
-        issues(ignored_columns(ctx, wellheader), "header_update", "target", "check_ignored_columns", WARNING,
-               "columns the well master lacks are ignored", sheet="WELLHEADER", column="column"),
-        issues(bounded_labels(unmatched, ["upload_id", "tenant"], F.col(KEY), [F.col("row_no")]),
-               "header_update", "apply", "unmatched_patch_rows", WARNING, "wells not found in the well master",
-               sheet="WELLHEADER", column=F.lit(KEY), total="total", labels="labels"),
-    ]
-    updated = applied.where(F.col("_any")).join(
-        wellheader.select("tenant", KEY).distinct(), ["tenant", KEY], "left_semi"
-    ).groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
-    summary = files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage").join(
-        updated, "upload_id", "left"
-    ).select(
-        F.lit("header_update").alias("load"), "upload_id", "tenant", F.lit("wellheader").alias("table"),
-        F.when(~F.col("applied"), "rejected").otherwise("applied").alias("status"),
-        F.col("failed_stage").alias("reason"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-    )
+
+    def found() -> DataFrame:
+        f = files.withColumn("tenant", F.col("tenant_code"))
+        unmatched = unmatched_patches(applied, wellheader)
+        errs = _front_errors("header_update", f) + [
+            issues(f.where(F.col("failed_stage") == "target"), "header_update", "target", "conform_to_target", ERROR,
+                   "no column of the sheet is a well-master column", sheet="WELLHEADER"),
+            issues(f.where(F.col("failed_stage") == "rules"), "header_update", "rules", "check_types", ERROR,
+                   "cells that do not have their column's type", sheet="WELLHEADER"),
+        ]
+        warns = [
+            issues(ignored_columns(ctx, wellheader), "header_update", "target", "check_ignored_columns", WARNING,
+                   "columns the well master lacks are ignored", sheet="WELLHEADER", column="column"),
+            issues(bounded_labels(unmatched, ["upload_id", "tenant"], F.col(KEY), [F.col("row_no")]),
+                   "header_update", "apply", "unmatched_patch_rows", WARNING, "wells not found in the well master",
+                   sheet="WELLHEADER", column=F.lit(KEY), total="total", labels="labels"),
+        ]
+        return reportable(union_all(errs + warns), files)
+
+    def summary() -> DataFrame:
+        updated = applied.where(F.col("_any")).join(
+            wellheader.select("tenant", KEY).distinct(), ["tenant", KEY], "left_semi"
+        ).groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
+        return files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage").join(
+            updated, "upload_id", "left"
+        ).select(
+            F.lit("header_update").alias("load"), "upload_id", "tenant", F.lit("wellheader").alias("table"),
+            F.when(~F.col("applied"), "rejected").otherwise("applied").alias("status"),
+            F.col("failed_stage").alias("reason"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        )
+
     return LoadResult(
         name="header_update",
-        tables={"wellheader": new},
-        files=files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
-        issues=reportable(union_all(errs + warns), files),
+        tables={"wellheader": lambda: apply_patches(wellheader, applied)},
+        files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
+        issues=found,
         summary=summary,
     )
 
@@ -233,7 +249,7 @@ def quarantine_reason(wellheader: DataFrame) -> Column:
     reason = F.when(provided("apinum").isNull(), F.lit("apinum_missing"))
     for code, c in QUARANTINE_CHECKS:
         if c in schema.fieldNames():
-            bad = provided(c).isNotNull() & typed_cell(provided(c), schema[c].dataType).isNull()
+            bad = invalid_provided(c, schema[c].dataType)
             reason = reason.when(bad, F.lit(code))
     return reason
 
@@ -273,7 +289,7 @@ def new_well_rows(candidates: DataFrame, wellheader: DataFrame, run_day: dt.date
         elif c in GENERATED:
             values[c] = F.col("new_id").cast(dtype)
         else:
-            v = typed_cell(provided(c), dtype)
+            v = typed_provided(c, dtype)
             if c == "well_creation_date":
                 v = F.when(provided(c).isNull(), F.lit(run_day)).otherwise(v)
             elif c in DEFAULTS:
@@ -305,56 +321,69 @@ def load_header_insert(t: Tables, run_day: dt.date) -> LoadResult:
     """Add unseen wells from every header-insert upload, in arrival order."""
     ctx = header_uploads(t, "header_insert")
     rows = header_rows(t, ctx)
-    files = insert_files(ctx, rows)
+    files = insert_files(ctx, rows).cache()
     applied_ctx = ctx.join(files.where("applied").select("upload_id"), "upload_id", "left_semi")
     candidates = insert_candidates(t, applied_ctx)
     wellheader = t.wellheader
-    new = wellheader.unionByName(new_well_rows(candidates, wellheader, run_day))
-    f = files.withColumn("tenant", F.col("tenant_code"))
-    keyed = keyed_insert_rows(rows.join(applied_ctx.select("upload_id"), "upload_id", "left_semi"))
-    firsts = first_per_name(keyed)
-    repeated = firsts.where(F.col("repeats") > 0)
-    existing = firsts.join(candidates.select("upload_id", "_name"), ["upload_id", "_name"], "left_anti")
-    missing = F.array_sort(F.array_except(F.array(*[F.lit(c) for c in INSERT_REQUIRED]), F.col("columns")))
-    errs = _front_errors("header_insert", f) + [
-        issues(f.where(F.col("failed_stage") == "target").withColumn("m", F.array_join(missing, ",")),
-               "header_insert", "target", "check_target_required", ERROR,
-               "mandatory well-master columns missing", sheet="WELLHEADER", column="m"),
-    ]
-    quarantined = candidates.where(F.col("reason").isNotNull())
-    warns = [
-        issues(bounded_labels(repeated, ["upload_id", "tenant"], F.col("_name"), [F.col("_name")]),
-               "header_insert", "data", "dedup_keep_first", WARNING, "repeated names: the first row of each is used",
-               sheet="WELLHEADER", column=F.lit(KEY), total="total", labels="labels"),
-        issues(bounded_labels(existing, ["upload_id", "tenant"], F.col("_name"), [F.col("_name")]),
-               "header_insert", "apply", "split_new_existing", WARNING, "wells already in the master were skipped",
-               sheet="WELLHEADER", column=F.lit(KEY), total="total", labels="labels"),
-        issues(ignored_columns(ctx, wellheader), "header_insert", "target", "check_ignored_columns", WARNING,
-               "columns the well master lacks are ignored", sheet="WELLHEADER", column="column"),
-        issues(bounded_labels(quarantined, ["upload_id", "tenant", "reason"], F.col("_name"), [F.col("row_no")]),
-               "header_insert", "apply", "quarantine_rows", WARNING, "rows the well master refuses",
-               sheet="WELLHEADER", column="reason", total="total", labels="labels"),
-    ]
-    counts = candidates.groupBy("upload_id").agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("inserted"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("failed"),
-    ).join(existing.groupBy("upload_id").agg(F.count(F.lit(1)).alias("existing")), "upload_id", "full")
-    summary = files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage").join(
-        counts, "upload_id", "left"
-    ).select(
-        F.lit("header_insert").alias("load"), "upload_id", "tenant", F.lit("wellheader").alias("table"),
-        F.when(~F.col("applied"), "rejected").otherwise("applied").alias("status"),
-        F.col("failed_stage").alias("reason"),
-        F.coalesce("inserted", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
-        F.coalesce("existing", F.lit(0)).cast("bigint").alias("existing"),
-        F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
-    )
+
+    def firsts() -> DataFrame:
+        keyed = keyed_insert_rows(rows.join(applied_ctx.select("upload_id"), "upload_id", "left_semi"))
+        return first_per_name(keyed)
+
+    def existing() -> DataFrame:
+        return firsts().join(candidates.select("upload_id", "_name"), ["upload_id", "_name"], "left_anti")
+
+    def found() -> DataFrame:
+        f = files.withColumn("tenant", F.col("tenant_code"))
+        missing = F.array_sort(F.array_except(F.array(*[F.lit(c) for c in INSERT_REQUIRED]), F.col("columns")))
+        errs = _front_errors("header_insert", f) + [
+            issues(f.where(F.col("failed_stage") == "target").withColumn("m", F.array_join(missing, ",")),
+                   "header_insert", "target", "check_target_required", ERROR,
+                   "mandatory well-master columns missing", sheet="WELLHEADER", column="m"),
+        ]
+        repeated = firsts().where(F.col("repeats") > 0)
+        quarantined = candidates.where(F.col("reason").isNotNull())
+        warns = [
+            issues(bounded_labels(repeated, ["upload_id", "tenant"], F.col("_name"), [F.col("_name")]),
+                   "header_insert", "data", "dedup_keep_first", WARNING,
+                   "repeated names: the first row of each is used",
+                   sheet="WELLHEADER", column=F.lit(KEY), total="total", labels="labels"),
+            issues(bounded_labels(existing(), ["upload_id", "tenant"], F.col("_name"), [F.col("_name")]),
+                   "header_insert", "apply", "split_new_existing", WARNING, "wells already in the master were skipped",
+                   sheet="WELLHEADER", column=F.lit(KEY), total="total", labels="labels"),
+            issues(ignored_columns(ctx, wellheader), "header_insert", "target", "check_ignored_columns", WARNING,
+                   "columns the well master lacks are ignored", sheet="WELLHEADER", column="column"),
+            issues(bounded_labels(quarantined, ["upload_id", "tenant", "reason"], F.col("_name"), [F.col("row_no")]),
+                   "header_insert", "apply", "quarantine_rows", WARNING, "rows the well master refuses",
+                   sheet="WELLHEADER", column="reason", total="total", labels="labels"),
+        ]
+        return reportable(union_all(errs + warns), files)
+
+    def summary() -> DataFrame:
+        counts = candidates.groupBy("upload_id").agg(
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("inserted"),
+            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("failed"),
+        ).join(existing().groupBy("upload_id").agg(F.count(F.lit(1)).alias("existing")), "upload_id", "full")
+        return files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage").join(
+            counts, "upload_id", "left"
+        ).select(
+            F.lit("header_insert").alias("load"), "upload_id", "tenant", F.lit("wellheader").alias("table"),
+            F.when(~F.col("applied"), "rejected").otherwise("applied").alias("status"),
+            F.col("failed_stage").alias("reason"),
+            F.coalesce("inserted", F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
+            F.coalesce("existing", F.lit(0)).cast("bigint").alias("existing"),
+            F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
+        )
+
     return LoadResult(
         name="header_insert",
-        tables={"wellheader": new},
-        files=files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
-        issues=reportable(union_all(errs + warns), files),
+        tables={"wellheader": lambda: wellheader.unionByName(new_well_rows(candidates, wellheader, run_day))},
+        files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
+        issues=found,
         summary=summary,
-        rejects=quarantined.select("upload_id", "row_no", "tenant", F.col("_name").alias(KEY), "reason", "new_id"),
+        rejects=lambda: candidates.where(F.col("reason").isNotNull()).select(
+            "upload_id", "row_no", "tenant", F.col("_name").alias(KEY), "reason", "new_id"
+        ),
+        extra={"candidates": candidates},
     )

@@ -9,6 +9,8 @@ replaces the stored row. All files are merged in one job in arrival order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from rigsync.operators.labels import bounded_labels
 from rigsync.operators.lookup import resolve_ids
 from rigsync.operators.merge import upsert_by_keys
 from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, union_all
+from rigsync.plans.suite import Rule, blocking_files, rule_issues
 from rigsync.sources.tables import Tables
 from rigsync.sources.uploads import cached_upload_context, has_header
 
@@ -54,14 +57,13 @@ OUTPUT_TYPES = {
 
 def typed_rows(rows: DataFrame) -> DataFrame:
     """Sheet rows with marker flag, parsed day and numbers (date cells as serials)."""
-    date_cells = F.coalesce(F.col("date_cells"), F.array().cast("array<string>"))
     return rows.select(
         "upload_id",
         "row_no",
         "wellname",
         is_marker("wellname").alias("marker"),
         parse_day("docdate").alias("docdate"),
-        *[coerce_numeric(c, F.array_contains(date_cells, c)).alias(c) for c in NUMERIC],
+        *[coerce_numeric(c).alias(c) for c in NUMERIC],
         "origin",
     )
 
@@ -71,7 +73,18 @@ def production_uploads(t: Tables) -> DataFrame:
     return cached_upload_context(t).where(F.col("load_kind") == LOAD)
 
 
-def resolved_rows(t: Tables, ctx: DataFrame | None = None, distinct_rows: bool = False) -> DataFrame:
+def static_resolver(t: Tables):
+    """Resolve names against the well master as stored."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return resolve_ids(rows, t.wellheader, [("tenant", "tenant"), ("wellname", "wellname")], "entityid", "entityid")
+
+    return resolve
+
+
+def resolved_rows(
+    t: Tables, ctx: DataFrame | None = None, distinct_rows: bool = False, resolver=None
+) -> DataFrame:
     """Typed rows of production uploads with routed tenant, arrival time and resolved entityid.
 
     ``distinct_rows`` removes rows delivered twice; merges do not need it because a
@@ -84,7 +97,7 @@ def resolved_rows(t: Tables, ctx: DataFrame | None = None, distinct_rows: bool =
     joined = typed_rows(rows).join(
         ctx.select("upload_id", F.col("tenant_code").alias("tenant"), "received_at"), "upload_id", "inner"
     )
-    resolved = resolve_ids(joined, t.wellheader, [("tenant", "tenant"), ("wellname", "wellname")], "entityid", "entityid")
+    resolved = (resolver or static_resolver(t))(joined)
     return resolved.withColumn("entityid", F.when(~F.col("marker"), F.col("entityid")))
 
 
@@ -105,10 +118,18 @@ def missing_required() -> F.Column:
     return F.array_except(F.array(*[F.lit(c) for c in REQUIRED]), F.col("load_keys"))
 
 
-def production_files(t: Tables, rows: DataFrame, ctx: DataFrame | None = None) -> DataFrame:
-    """Per production upload: facts and the first failing stage (null when it applies)."""
+def production_files(t: Tables, rows: DataFrame, ctx: DataFrame | None = None,
+                     blocked: DataFrame | None = None) -> DataFrame:
+    """Per production upload: facts and the first failing stage (null when it applies).
+
+    ``blocked`` lists uploads with an error from user rules (stage 'rules').
+    """
     ctx = ctx if ctx is not None else production_uploads(t)
     facts = ctx.join(file_facts(rows), "upload_id", "left")
+    if blocked is not None:
+        facts = facts.join(blocked.withColumn("_blocked", F.lit(True)), "upload_id", "left")
+    else:
+        facts = facts.withColumn("_blocked", F.lit(False))
     template_ok = has_header("wellname") & F.coalesce(is_marker("first_key"), F.lit(False))
     return file_status(
         facts,
@@ -119,6 +140,7 @@ def production_files(t: Tables, rows: DataFrame, ctx: DataFrame | None = None) -
             ("template", template_ok),
             ("data", F.col("has_data")),
             ("columns", F.size(missing_required()) == 0),
+            ("rules", ~F.coalesce(F.col("_blocked"), F.lit(False))),
             ("dates", F.col("has_dated")),
             ("lookup", F.col("has_resolved")),
         ],
@@ -274,22 +296,34 @@ def production_summary(files: DataFrame, good: DataFrame) -> DataFrame:
     )
 
 
-def load_production(t: Tables) -> LoadResult:
-    """Apply every production upload, in arrival order, to the three daily tables."""
+def load_production(t: Tables, rules: Sequence[Rule] = (), resolver=None) -> LoadResult:
+    """Apply every production upload, in arrival order, to the three daily tables.
+
+    ``rules`` are user checks over the typed rows (with upload_id, tenant, row_no,
+    wellname, docdate, volumes, pressures, origin, entityid); their errors reject
+    files at stage 'rules'. ``resolver`` replaces the name-to-id lookup.
+    """
     ctx = production_uploads(t)
-    rows = resolved_rows(t, ctx)
-    files = production_files(t, rows, ctx)
+    rows = resolved_rows(t, ctx, resolver=resolver)
+    counted = resolved_rows(t, ctx, distinct_rows=True, resolver=resolver) if rules else None
+    custom = rule_issues(counted, rules, LOAD, SHEET) if rules else None
+    files = production_files(t, rows, ctx, blocking_files(custom)).cache()
     applied = files.where(F.col("applied")).select("upload_id")
     good = usable(rows.join(applied, "upload_id", "left_semi"))
     stacked = merge_destinations(t, good)
-    counted = resolved_rows(t, ctx, distinct_rows=True)
+
+    def found() -> DataFrame:
+        rows_once = counted if counted is not None else resolved_rows(t, ctx, distinct_rows=True, resolver=resolver)
+        out = production_issues(t, files, rows_once)
+        return out if custom is None else out.unionByName(reportable(custom, files))
+
     return LoadResult(
         name=LOAD,
-        tables=split_tables(stacked),
+        tables={name: (lambda n=name: split_tables(stacked)[n]) for name in (*ROUTES.values(), "docwellheadpressures")},
         extra={"stacked": stacked},
-        files=files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
-        issues=production_issues(t, files, counted),
-        summary=production_summary(files, good),
+        files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
+        issues=found,
+        summary=lambda: production_summary(files, good),
     )
 
 
