@@ -88,18 +88,21 @@ def date_to_serial(c: str | Column) -> Column:
     return F.when(valid & day.isNotNull(), F.datediff(day, F.lit(SERIAL_EPOCH).cast("date")) + fraction)
 
 
-def coerce_numeric(c: str | Column, is_date_cell: Column | None = None) -> Column:
+def coerce_numeric(c: str | Column, is_date_cell: Column | None = None, date_cells: str | None = None) -> Column:
     """Read a numeric sheet column: date cells give their serial, text takes comma decimals.
 
-    With a column name and no marker column given, ``date_cells`` (the row's list of
-    date-typed columns) decides, all in one SQL expression.
+    ``is_date_cell`` flags date-typed cells; alternatively ``date_cells`` names the
+    row's array of date-typed column names, which with a column name is evaluated in
+    one SQL expression.
     """
-    if isinstance(c, str) and is_date_cell is None:
+    if isinstance(c, str) and date_cells is not None:
         x = ident(c)
         return F.expr(
-            f"CASE WHEN coalesce(array_contains(date_cells, {lit(c)}), false) THEN {date_to_serial_sql(x)}"
+            f"CASE WHEN coalesce(array_contains({ident(date_cells)}, {lit(c)}), false) THEN {date_to_serial_sql(x)}"
             f" ELSE {comma_decimal_sql(x)} END"
         )
+    if date_cells is not None:
+        raise ValueError("date_cells needs the column given by name")
     value = comma_decimal(c)
     if is_date_cell is None:
         return value
@@ -108,7 +111,7 @@ def coerce_numeric(c: str | Column, is_date_cell: Column | None = None) -> Colum
 
 def comma_decimal_only(c: str) -> Column:
     """Comma-decimal reading of a column that never holds date cells."""
-    return F.expr(comma_decimal_sql(ident(c)))
+    return comma_decimal(c)
 
 
 def round_to_int(c: Column) -> Column:

@@ -54,8 +54,16 @@ def validate_suite(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts(all_loads(spark, folder))
 
 
-# Example user rules for the production sheet: volumes cannot be negative (a warning)
-# and a day after the run date means a mistyped sheet (blocks the file).
+# Example user rules for the production sheet: a data row whose three volumes are
+# all empty or unreadable carries no production (a warning), negative volumes are
+# impossible (a warning), and a day after the run date means a mistyped sheet
+# (an error that blocks the file).
+NO_VOLUMES = Rule(
+    code="no_volumes",
+    severity=WARNING,
+    message="oil, gas and water all empty or unreadable",
+    offending=~F.col("marker") & F.col("oil").isNull() & F.col("gas").isNull() & F.col("water").isNull(),
+)
 NEGATIVE_VOLUME = Rule(
     code="negative_volume",
     severity=WARNING,
@@ -75,8 +83,9 @@ def future_day_rule(spark: SparkSession) -> Rule:
 
 def custom_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Issues raised by user rules added to the production suite."""
-    result = prod.load_production(Tables(spark, folder), rules=[NEGATIVE_VOLUME, future_day_rule(spark)])
-    return result.issues.where(F.col("rule").isin("negative_volume", "future_day"))
+    rules = [NO_VOLUMES, NEGATIVE_VOLUME, future_day_rule(spark)]
+    result = prod.load_production(Tables(spark, folder), rules=rules)
+    return result.issues.where(F.col("rule").isin(*[r.code for r in rules]))
 
 
 def _records(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:

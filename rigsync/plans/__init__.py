@@ -1 +1,7 @@
 """End-to-end loads composed from the generic operators."""
+
+from pathlib import Path
+
+# Independent SQL statement of the daily tables after all production uploads,
+# used to cross-check the production load.
+DAILY_TABLES_SQL = (Path(__file__).with_name("daily_tables_after_uploads.sql")).read_text()

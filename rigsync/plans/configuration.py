@@ -65,7 +65,7 @@ def running_cell() -> Column:
 
 def _number(name: str) -> Column:
     """A numeric sheet column read by coerce_numeric, null when the file lacks the header."""
-    return F.when(has_header(name), coerce_numeric(name))
+    return F.when(has_header(name), coerce_numeric(name, date_cells="date_cells"))
 
 
 def running_instant() -> Column:

@@ -63,7 +63,7 @@ def typed_rows(rows: DataFrame) -> DataFrame:
         "wellname",
         is_marker("wellname").alias("marker"),
         parse_day("docdate").alias("docdate"),
-        *[coerce_numeric(c).alias(c) for c in NUMERIC],
+        *[coerce_numeric(c, date_cells="date_cells").alias(c) for c in NUMERIC],
         "origin",
     )
 
