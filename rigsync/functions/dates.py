@@ -27,8 +27,8 @@ INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _ISO_DAY_STRICT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 
 
-def parse_day_sql(x: str) -> str:
-    s = strip_sql(x)
+def parse_day_sql(x: str, stripped: bool = False) -> str:
+    s = x if stripped else strip_sql(x)
     us = lit(_US_DAY)
 
     def g(i: int) -> str:
@@ -73,6 +73,11 @@ def _ymd_date(y: Column, m: Column, d: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
+def parse_day_stripped(c: str) -> Column:
+    """parse_day of a column that already holds the cell without edge white space."""
+    return F.expr(parse_day_sql(ident(c), stripped=True))
+
+
 def parse_day(c: str | Column) -> Column:
     """Calendar day of a cell, or null when it matches no accepted format or is impossible."""
     if isinstance(c, str):

@@ -23,19 +23,28 @@ SERIAL_EPOCH = "1899-12-30"
 _DATE_CELL_STRICT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$"
 
 
-def comma_decimal_sql(x: str) -> str:
-    s = f"translate({strip_sql(x)}, ',', '.')"
-    return f"CASE WHEN {s} RLIKE {lit(PLAIN_DECIMAL)} THEN try_cast({s} AS DOUBLE) END"
+# Characters a plain decimal or integer may contain. On text made only of these, the
+# cast accepts exactly PLAIN_DECIMAL (or PLAIN_INTEGER), so a character check plus
+# try_cast gives the same answer as the pattern at a fraction of the cost; words such
+# as 'nan' or 'inf', suffixes such as '1d', '1_000' and hex forms never reach the cast.
+DECIMAL_CHARS = "0123456789.eE+-"
+INTEGER_CHARS = "0123456789+-"
+
+
+def _guarded_cast(s: str, chars: str, type_name: str) -> str:
+    return f"CASE WHEN translate({s}, {lit(chars)}, '') = '' AND {s} <> '' THEN try_cast({s} AS {type_name}) END"
+
+
+def comma_decimal_sql(x: str, stripped: bool = False) -> str:
+    return _guarded_cast(f"translate({x if stripped else strip_sql(x)}, ',', '.')", DECIMAL_CHARS, "DOUBLE")
 
 
 def plain_decimal_sql(x: str) -> str:
-    s = strip_sql(x)
-    return f"CASE WHEN {s} RLIKE {lit(PLAIN_DECIMAL)} THEN try_cast({s} AS DOUBLE) END"
+    return _guarded_cast(strip_sql(x), DECIMAL_CHARS, "DOUBLE")
 
 
 def plain_integer_sql(x: str, type_name: str = "int") -> str:
-    s = strip_sql(x)
-    return f"CASE WHEN {s} RLIKE {lit(PLAIN_INTEGER)} THEN try_cast({s} AS {type_name}) END"
+    return _guarded_cast(strip_sql(x), INTEGER_CHARS, type_name)
 
 
 def date_to_serial_sql(x: str) -> str:
@@ -88,6 +97,18 @@ def date_to_serial(c: str | Column) -> Column:
     return F.when(valid & day.isNotNull(), F.datediff(day, F.lit(SERIAL_EPOCH).cast("date")) + fraction)
 
 
+def coerce_numeric_stripped(raw: str, stripped: str, date_cells: str) -> Column:
+    """coerce_numeric of ``raw`` when ``stripped`` already holds it without edge white space.
+
+    Stripping once in an earlier projection keeps the typing expressions small enough
+    for whole-stage code generation.
+    """
+    return F.expr(
+        f"CASE WHEN coalesce(array_contains({ident(date_cells)}, {lit(raw)}), false)"
+        f" THEN {date_to_serial_sql(ident(raw))} ELSE {comma_decimal_sql(ident(stripped), stripped=True)} END"
+    )
+
+
 def coerce_numeric(c: str | Column, is_date_cell: Column | None = None, date_cells: str | None = None) -> Column:
     """Read a numeric sheet column: date cells give their serial, text takes comma decimals.
 

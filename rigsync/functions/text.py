@@ -16,6 +16,12 @@ WS_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 _EDGE_WS = f"^[{WS_CLASS}]+|[{WS_CLASS}]+$"
+# The same characters as a plain set, for trimming without a regular expression.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _ANY_WS_OR_UNDERSCORE = f"[{WS_CLASS}_]+"
 
 # The text users type in the first data row of a template to prove they kept it.
@@ -28,7 +34,7 @@ def col_(c: str | Column) -> Column:
 
 def strip_sql(x: str) -> str:
     """SQL text stripping white space of every kind from both ends of ``x``."""
-    return f"regexp_replace({x}, {lit(_EDGE_WS)}, '')"
+    return f"trim(BOTH {lit(WS_CHARS)} FROM {x})"
 
 
 def marker_sql(x: str) -> str:
@@ -43,7 +49,7 @@ def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space of every kind; case and inner text stay."""
     if isinstance(c, str):
         return F.expr(strip_sql(ident(c)))
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def drop_ws_and_underscores(c: str | Column) -> Column:

@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rigsync.functions.dates import parse_day
-from rigsync.functions.numbers import coerce_numeric
-from rigsync.functions.text import is_marker
+from rigsync.functions.dates import parse_day_stripped
+from rigsync.functions.numbers import coerce_numeric_stripped
+from rigsync.functions.text import TEMPLATE_MARKER, is_marker, strip_ws
 from rigsync.operators.labels import bounded_labels
 from rigsync.operators.lookup import resolve_ids
 from rigsync.operators.merge import upsert_by_keys
 from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, union_all
 from rigsync.plans.suite import Rule, blocking_files, rule_issues
-from rigsync.sources.tables import Tables
+from rigsync.sources.tables import Tables, spread
 from rigsync.sources.uploads import cached_upload_context, has_header
 
 LOAD = "production"
@@ -57,13 +57,24 @@ OUTPUT_TYPES = {
 
 def typed_rows(rows: DataFrame) -> DataFrame:
     """Sheet rows with marker flag, parsed day and numbers (date cells as serials)."""
-    return rows.select(
+    stripped = rows.select(
         "upload_id",
         "row_no",
         "wellname",
-        is_marker("wellname").alias("marker"),
-        parse_day("docdate").alias("docdate"),
-        *[coerce_numeric(c, date_cells="date_cells").alias(c) for c in NUMERIC],
+        "origin",
+        "date_cells",
+        *NUMERIC,
+        strip_ws("wellname").alias("_key"),
+        strip_ws("docdate").alias("_docdate"),
+        *[strip_ws(c).alias(f"_{c}") for c in NUMERIC],
+    )
+    return stripped.select(
+        "upload_id",
+        "row_no",
+        "wellname",
+        F.coalesce(F.upper("_key") == TEMPLATE_MARKER, F.lit(False)).alias("marker"),
+        parse_day_stripped("_docdate").alias("docdate"),
+        *[coerce_numeric_stripped(c, f"_{c}", "date_cells").alias(c) for c in NUMERIC],
         "origin",
     )
 
@@ -91,7 +102,7 @@ def resolved_rows(
     repeated row is identical to its copy, but counts do.
     """
     ctx = ctx if ctx is not None else production_uploads(t)
-    rows = t.production_rows
+    rows = spread(t.production_rows)
     if distinct_rows:
         rows = rows.dropDuplicates(["upload_id", "row_no"])
     joined = typed_rows(rows).join(

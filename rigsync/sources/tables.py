@@ -61,3 +61,16 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the session's cores when the scan yields fewer tasks.
+
+    A large file written as a single row group cannot be split, so every per-row
+    cleaning step before the first shuffle would run in one task. Inputs that
+    already arrive as many files or row groups are left as they are (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -89,3 +89,40 @@ def test_plain_numbers_for_header_cells(spark):
 def test_tenant_code_full_case_mapping(spark):
     got = one_column(spark, ["Ñandú Recursos", "  Salar  Gas", None, "cobre_hills"], tenant_code)
     assert got == ["ÑANDÚ_RECURSOS", "__SALAR__GAS", None, "COBRE_HILLS"]
+
+
+def test_strip_matches_python_strip_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from rigsync.functions.text import WS_CHARS
+
+    alphabet = st.sampled_from(list(WS_CHARS) + list("aZ9_ ñ᠎​"))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet=alphabet, max_size=8), min_size=1, max_size=40))
+    def check(values):
+        got = one_column(spark, values, strip_ws)
+        assert got == [v.strip() for v in values]
+
+    check()
+
+
+def test_decimal_guard_agrees_with_the_pattern(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from rigsync.functions.numbers import PLAIN_DECIMAL
+
+    alphabet = st.sampled_from(list("0123456789.eE+-,dxn_ "))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet=alphabet, max_size=7), min_size=1, max_size=60))
+    def check(values):
+        got = one_column(spark, values, plain_decimal)
+        want = [float(v.strip()) if re.fullmatch(PLAIN_DECIMAL.strip("^$"), v.strip()) else None for v in values]
+        assert got == want
+
+    check()
