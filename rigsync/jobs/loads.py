@@ -58,18 +58,22 @@ def validate_suite(spark: SparkSession, folder: str) -> DataFrame:
 # all empty or unreadable carries no production (a warning), negative volumes are
 # impossible (a warning), and a day after the run date means a mistyped sheet
 # (an error that blocks the file).
-NO_VOLUMES = Rule(
-    code="no_volumes",
-    severity=WARNING,
-    message="oil, gas and water all empty or unreadable",
-    offending=~F.col("marker") & F.col("oil").isNull() & F.col("gas").isNull() & F.col("water").isNull(),
-)
-NEGATIVE_VOLUME = Rule(
-    code="negative_volume",
-    severity=WARNING,
-    message="negative oil, gas or water volume",
-    offending=(F.col("oil") < 0) | (F.col("gas") < 0) | (F.col("water") < 0),
-)
+def no_volumes_rule() -> Rule:
+    return Rule(
+        code="no_volumes",
+        severity=WARNING,
+        message="oil, gas and water all empty or unreadable",
+        offending=~F.col("marker") & F.col("oil").isNull() & F.col("gas").isNull() & F.col("water").isNull(),
+    )
+
+
+def negative_volume_rule() -> Rule:
+    return Rule(
+        code="negative_volume",
+        severity=WARNING,
+        message="negative oil, gas or water volume",
+        offending=(F.col("oil") < 0) | (F.col("gas") < 0) | (F.col("water") < 0),
+    )
 
 
 def future_day_rule(spark: SparkSession) -> Rule:
@@ -83,7 +87,7 @@ def future_day_rule(spark: SparkSession) -> Rule:
 
 def custom_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Issues raised by user rules added to the production suite."""
-    rules = [NO_VOLUMES, NEGATIVE_VOLUME, future_day_rule(spark)]
+    rules = [no_volumes_rule(), negative_volume_rule(), future_day_rule(spark)]
     result = prod.load_production(Tables(spark, folder), rules=rules)
     return result.issues.where(F.col("rule").isin(*[r.code for r in rules]))
 
