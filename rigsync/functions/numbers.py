@@ -32,7 +32,7 @@ INTEGER_CHARS = "0123456789+-"
 
 
 def _guarded_cast(s: str, chars: str, type_name: str) -> str:
-    return f"CASE WHEN translate({s}, {lit(chars)}, '') = '' AND {s} <> '' THEN try_cast({s} AS {type_name}) END"
+    return f"CASE WHEN translate({s}, {lit(chars)}, '') = '' THEN try_cast({s} AS {type_name}) END"
 
 
 def comma_decimal_sql(x: str, stripped: bool = False) -> str:
