@@ -5,3 +5,6 @@ from pathlib import Path
 # Independent SQL statement of the daily tables after all production uploads,
 # used to cross-check the production load.
 DAILY_TABLES_SQL = (Path(__file__).with_name("daily_tables_after_uploads.sql")).read_text()
+
+# Independent SQL statement of sumdailyproduction after upserting allocated rows.
+ALLOCATED_UPSERT_SQL = (Path(__file__).with_name("allocated_volumes_after_upserts.sql")).read_text()
