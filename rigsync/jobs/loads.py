@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from rigsync.plans import production as prod
 from rigsync.plans.common import ERROR, WARNING, LoadResult, union_all
 from rigsync.plans.suite import Rule, verdicts
 from rigsync.session import shared_dir
-from rigsync.settings import as_of
+from rigsync.settings import as_of, code_fingerprint
 from rigsync.sinks import audit, publish
 from rigsync.sources.tables import Tables
 
@@ -33,8 +34,8 @@ def all_loads(spark: SparkSession, folder: str) -> list[LoadResult]:
 
 
 def run_id_for(spark: SparkSession, folder: str, name: str) -> str:
-    """A run id fixed by the inputs and as_of, so re-running the same inputs is a replay."""
-    key = f"{name}|{folder}|{as_of(spark).isoformat()}"
+    """A run id fixed by the inputs, as_of and the load code, so re-running is a replay."""
+    key = f"{name}|{folder}|{as_of(spark).isoformat()}|{code_fingerprint()}"
     return f"{name}-{hashlib.sha256(key.encode()).hexdigest()[:16]}"
 
 
@@ -93,7 +94,8 @@ def custom_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
-    run_id = run_id_for(spark, folder, "history")
+    # Each append is its own entry in the history, so it gets a run id of its own.
+    run_id = f"{run_id_for(spark, folder, 'history')}-{uuid.uuid4().hex[:12]}"
     created = as_of(spark)
     return union_all([audit.audit_records(r, created, run_id) for r in all_loads(spark, folder)]), run_id
 
