@@ -14,8 +14,9 @@ DEFAULT_AS_OF = "2025-01-15 00:00:00"
 
 
 def as_of(spark: SparkSession) -> dt.datetime:
+    """The run's "now" as a UTC instant (never the driver machine's local time)."""
     text = spark.conf.get("rigsync.as_of", DEFAULT_AS_OF)
-    return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
 
 
 def code_fingerprint() -> str:
