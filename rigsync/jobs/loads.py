@@ -101,8 +101,9 @@ def _records(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
 
 
 def context_to_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Load-history messages with their context serialised to JSON."""
-    records, _ = _records(spark, folder)
+    """The production load's history messages with their context serialised to JSON."""
+    result = prod.load_production(Tables(spark, folder))
+    records = audit.audit_records(result, as_of(spark), run_id_for(spark, folder, "production"))
     return records.select("level", "logger", "message", "context")
 
 
