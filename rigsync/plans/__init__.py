@@ -8,3 +8,7 @@ DAILY_TABLES_SQL = (Path(__file__).with_name("daily_tables_after_uploads.sql")).
 
 # Independent SQL statement of sumdailyproduction after upserting allocated rows.
 ALLOCATED_UPSERT_SQL = (Path(__file__).with_name("allocated_volumes_after_upserts.sql")).read_text()
+
+# Independent SQL statements of the day and number readers over production rows.
+PRODUCTION_DAYS_SQL = (Path(__file__).with_name("production_days.sql")).read_text()
+PRODUCTION_NUMBERS_SQL = (Path(__file__).with_name("production_numbers.sql")).read_text()

@@ -4,3 +4,9 @@ from rigsync.sources.tables import Tables
 from rigsync.sources.uploads import file_admission, tenant_routing, upload_context
 
 __all__ = ["Tables", "file_admission", "tenant_routing", "upload_context"]
+
+from pathlib import Path as _Path
+
+# Independent SQL statements of admission and routing, used to cross-check them.
+UPLOAD_ADMISSION_SQL = (_Path(__file__).with_name("upload_admission.sql")).read_text()
+TENANT_CODES_SQL = (_Path(__file__).with_name("tenant_codes.sql")).read_text()
