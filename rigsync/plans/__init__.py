@@ -12,3 +12,13 @@ ALLOCATED_UPSERT_SQL = (Path(__file__).with_name("allocated_volumes_after_upsert
 # Independent SQL statements of the day and number readers over production rows.
 PRODUCTION_DAYS_SQL = (Path(__file__).with_name("production_days.sql")).read_text()
 PRODUCTION_NUMBERS_SQL = (Path(__file__).with_name("production_numbers.sql")).read_text()
+
+# Independent SQL statements of single production steps, keyed by job name.
+STEP_SQL = {
+    "resolve_ids": (Path(__file__).with_name("production_ids.sql")).read_text(),
+    "route_by_value": (Path(__file__).with_name("production_routes.sql")).read_text(),
+    "split_bad_dates": (Path(__file__).with_name("production_bad_days.sql")).read_text(),
+    "distinct_keys": (Path(__file__).with_name("production_well_names.sql")).read_text(),
+    "dedup_keep_last": (Path(__file__).with_name("production_last_rows.sql")).read_text(),
+    "unmatched_keys": (Path(__file__).with_name("production_unknown_wells.sql")).read_text(),
+}
