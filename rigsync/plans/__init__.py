@@ -22,3 +22,7 @@ STEP_SQL = {
     "dedup_keep_last": (Path(__file__).with_name("production_last_rows.sql")).read_text(),
     "unmatched_keys": (Path(__file__).with_name("production_unknown_wells.sql")).read_text(),
 }
+STEP_SQL["check_not_empty"] = (Path(__file__).with_name("production_empty_stage.sql")).read_text()
+STEP_SQL["production_row_outcomes"] = (Path(__file__).with_name("production_outcomes.sql")).read_text()
+STEP_SQL["check_allowed_values"] = (Path(__file__).with_name("production_other_origins.sql")).read_text()
+STEP_SQL["bounded_label_list"] = (Path(__file__).with_name("production_unknown_labels.sql")).read_text()
