@@ -26,3 +26,18 @@ STEP_SQL["check_not_empty"] = (Path(__file__).with_name("production_empty_stage.
 STEP_SQL["production_row_outcomes"] = (Path(__file__).with_name("production_outcomes.sql")).read_text()
 STEP_SQL["check_allowed_values"] = (Path(__file__).with_name("production_other_origins.sql")).read_text()
 STEP_SQL["bounded_label_list"] = (Path(__file__).with_name("production_unknown_labels.sql")).read_text()
+
+# Independent SQL statements of header-load steps, keyed by job name.
+HEADER_STEP_SQL = {
+    "drop_missing_keys": (Path(__file__).with_name("insert_usable_names.sql")).read_text(),
+    "dedup_keep_first": (Path(__file__).with_name("insert_first_rows.sql")).read_text(),
+    "split_new_existing": (Path(__file__).with_name("insert_new_existing.sql")).read_text(),
+    "id_high_water_mark": (Path(__file__).with_name("tenant_largest_ids.sql")).read_text(),
+    "blank_to_null": (Path(__file__).with_name("header_blank_cells.sql")).read_text(),
+}
+
+# Independent SQL statement of the well tests flagged after an installation.
+FLAGGED_TESTS_SQL = (Path(__file__).with_name("tests_after_installation.sql")).read_text()
+
+# Independent SQL statement of the configuration sheets' UTC instants.
+CONFIG_INSTANTS_SQL = (Path(__file__).with_name("configuration_instants.sql")).read_text()
