@@ -41,3 +41,6 @@ FLAGGED_TESTS_SQL = (Path(__file__).with_name("tests_after_installation.sql")).r
 
 # Independent SQL statement of the configuration sheets' UTC instants.
 CONFIG_INSTANTS_SQL = (Path(__file__).with_name("configuration_instants.sql")).read_text()
+
+# Independent SQL statement of dbesp after every ESP upload.
+ESP_TABLE_SQL = (Path(__file__).with_name("esp_table_after_uploads.sql")).read_text()
