@@ -44,3 +44,6 @@ CONFIG_INSTANTS_SQL = (Path(__file__).with_name("configuration_instants.sql")).r
 
 # Independent SQL statement of dbesp after every ESP upload.
 ESP_TABLE_SQL = (Path(__file__).with_name("esp_table_after_uploads.sql")).read_text()
+
+# Independent SQL statement of wellheader after every header-update upload.
+WELLHEADER_PATCH_SQL = (Path(__file__).with_name("wellheader_after_patches.sql")).read_text()
