@@ -47,3 +47,6 @@ ESP_TABLE_SQL = (Path(__file__).with_name("esp_table_after_uploads.sql")).read_t
 
 # Independent SQL statement of wellheader after every header-update upload.
 WELLHEADER_PATCH_SQL = (Path(__file__).with_name("wellheader_after_patches.sql")).read_text()
+
+# Independent SQL statement of wellheader after every header-insert upload.
+WELLHEADER_INSERT_SQL = (Path(__file__).with_name("wellheader_after_inserts.sql")).read_text()
