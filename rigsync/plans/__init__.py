@@ -50,3 +50,6 @@ WELLHEADER_PATCH_SQL = (Path(__file__).with_name("wellheader_after_patches.sql")
 
 # Independent SQL statement of wellheader after every header-insert upload.
 WELLHEADER_INSERT_SQL = (Path(__file__).with_name("wellheader_after_inserts.sql")).read_text()
+
+# Independent SQL statement of dbgl and installrecordgl after every gas-lift upload.
+GAS_LIFT_TABLES_SQL = (Path(__file__).with_name("gas_lift_tables_after_uploads.sql")).read_text()
