@@ -5,8 +5,8 @@ from rigsync.sources.uploads import file_admission, tenant_routing, upload_conte
 
 __all__ = ["Tables", "file_admission", "tenant_routing", "upload_context"]
 
-from pathlib import Path as _Path
+import pkgutil as _pkgutil
 
 # Independent SQL statements of admission and routing, used to cross-check them.
-UPLOAD_ADMISSION_SQL = (_Path(__file__).with_name("upload_admission.sql")).read_text()
-TENANT_CODES_SQL = (_Path(__file__).with_name("tenant_codes.sql")).read_text()
+UPLOAD_ADMISSION_SQL = _pkgutil.get_data(__name__, "upload_admission.sql").decode("utf-8")
+TENANT_CODES_SQL = _pkgutil.get_data(__name__, "tenant_codes.sql").decode("utf-8")
