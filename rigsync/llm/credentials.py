@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EXAMPLE_OWNERS = 3  # a value held by at least so many owners is an example
+MASK = "[SECRET]"
 
 # Kinds in the order in which spans at the same place are listed: name, pattern, the group
 # that is the secret, and the characters that group needs.
@@ -57,19 +58,11 @@ def spans_of(text: Column, number: int) -> Column:
     return F.when(F.regexp_like(text, regex), walk).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
-    """doc_id and ``secrets``, one row per row of ``docs``.
-
-    ``secrets`` is an array of (start, kind, end, value_sha256, repositories, owners,
-    example), ordered by place and kind. repositories and owners count those that hold the
-    value anywhere in the table; null ones count as one more. ``example`` is true where at
-    least ``example_owners`` owners hold it. A null or empty text has no secrets; repeated
-    rows are answered once each. The secret values themselves are never returned.
-    """
+def _judged(docs: DataFrame, owner: str, repository: str, example_owners: int, *kept: str) -> DataFrame:
+    """``row``, the kept columns of each row, with its ``secrets``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(
-        F.col("doc_id"), F.xxhash64(text).alias("text_code"),
+        F.struct(*kept).alias("row"), F.xxhash64("doc_id", text).alias("key"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
         F.array_sort(F.concat(*[spans_of(text, i) for i in range(len(KINDS))])).alias("spans"),
@@ -80,17 +73,48 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     held = found.select("owner", "repository", F.explode(F.array_distinct("spans.value")).alias("value")).distinct()
     by_owner = held.groupBy("value", "owner").agg(F.count("*").alias("n"))
     shared = by_owner.groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
+    facts = (found.select("key", F.explode(F.array_distinct("spans.value")).alias("value")).distinct()
+             .join(shared.select(F.struct("value").alias("of"), "repositories", "owners"), F.struct("value") == F.col("of"))
+             .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("value", F.struct("repositories", "owners")))).alias("facts")))
 
-    keys = ["doc_id", "text_code"]
-    facts = (found.where(F.size("spans") > 0).select(*keys, F.explode(F.array_distinct("spans.value")).alias("value")).distinct()
-             .join(shared, "value")
-             .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("value", F.struct("repositories", "owners")))).alias("facts")))
-    facts = facts.select(F.col("doc_id").alias("of_doc"), F.col("text_code").alias("of_text"), "facts")
-    return found.join(facts, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_code") == F.col("of_text")), "left").select(
-        "doc_id", F.transform("spans", lambda s: F.struct(
+    fact = lambda s, name: F.col("facts")[s["value"]][name]
+    return found.join(facts.select(F.struct("key").alias("of"), "facts"), F.struct("key") == F.col("of"), "left").select(
+        "row", F.transform("spans", lambda s: F.struct(
             s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value_sha256"),
-            F.col("facts")[s["value"]]["repositories"].alias("repositories"), F.col("facts")[s["value"]]["owners"].alias("owners"),
-            (F.col("facts")[s["value"]]["owners"] >= example_owners).alias("example"))).alias("secrets"))
+            fact(s, "repositories").alias("repositories"), fact(s, "owners").alias("owners"),
+            (fact(s, "owners") >= example_owners).alias("example"))).alias("secrets"))
+
+
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
+                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+    """doc_id and ``secrets``, one row per row of ``docs``.
+
+    ``secrets`` is an array of (start, kind, end, value_sha256, repositories, owners,
+    example), ordered by place and kind. repositories and owners count those that hold the
+    value anywhere in the table; null ones count as one more. ``example`` is true where at
+    least ``example_owners`` owners hold it. A null or empty text has no secrets; repeated
+    rows are answered once each. The secret values themselves are never returned.
+    """
+    return _judged(docs, owner, repository, example_owners, "doc_id").select("row.doc_id", "secrets")
+
+
+def mask_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
+                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+    """The rows of ``docs`` with their columns, live-looking secrets in ``text`` replaced by MASK.
+
+    Values that count as examples stay, and so does every text without secrets.
+    """
+    live = F.filter("secrets", lambda s: ~s["example"])
+    text = F.col("row.text")
+    masked = F.reduce(
+        live, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        lambda done, s: F.struct(
+            F.greatest(done["at"], s["end"]).alias("at"),
+            F.when(s["start"] >= done["at"], F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(MASK)))
+            .otherwise(done["out"]).alias("out")),
+        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return _judged(docs, owner, repository, example_owners, *docs.columns).select(
+        *[F.when(F.size(live) > 0, masked).otherwise(text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def listed(spans: Column) -> Column:
