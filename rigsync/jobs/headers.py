@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rigsync.functions.dates import parse_day
 from rigsync.functions.numbers import plain_integer
 from rigsync.functions.text import blank_to_null as blank_expr
+from rigsync.jobs.published import published_by
 from rigsync.operators.ids import high_water_mark
 from rigsync.plans import headers as hdr
 from rigsync.settings import as_of
@@ -16,12 +17,13 @@ from rigsync.sources.tables import Tables
 
 def sync_header_update(spark: SparkSession, folder: str) -> DataFrame:
     """wellheader after patching it from every header-update upload in arrival order."""
-    return hdr.load_header_update(Tables(spark, folder)).tables["wellheader"]
+    return published_by(spark, "header_update", lambda: hdr.load_header_update(Tables(spark, folder)), "wellheader")["wellheader"]
 
 
 def sync_header_insert(spark: SparkSession, folder: str) -> DataFrame:
     """wellheader after adding the unseen wells of every header-insert upload in arrival order."""
-    return hdr.load_header_insert(Tables(spark, folder), as_of(spark).date()).tables["wellheader"]
+    return published_by(
+        spark, "header_insert", lambda: hdr.load_header_insert(Tables(spark, folder), as_of(spark).date()), "wellheader")["wellheader"]
 
 
 def _insert_rows(t: Tables, routed_only: bool = False) -> DataFrame:

@@ -15,9 +15,9 @@ from rigsync.plans import production as prod
 from rigsync.plans.common import ERROR, WARNING, LoadResult, union_all
 from rigsync.plans.suite import Rule, verdicts
 from rigsync.session import shared_dir
-from rigsync.settings import as_of, code_fingerprint
+from rigsync.settings import RULES_VERSION, as_of
 from rigsync.sinks import audit, publish
-from rigsync.sources.tables import Tables
+from rigsync.sources.tables import Tables, content_id
 
 
 def all_loads(spark: SparkSession, folder: str) -> list[LoadResult]:
@@ -34,8 +34,8 @@ def all_loads(spark: SparkSession, folder: str) -> list[LoadResult]:
 
 
 def run_id_for(spark: SparkSession, folder: str, name: str) -> str:
-    """A run id fixed by the inputs, as_of and the load code, so re-running is a replay."""
-    key = f"{name}|{folder}|{as_of(spark).isoformat()}|{code_fingerprint()}"
+    """A run id fixed by the content of the inputs, as_of and the rules, so re-running is a replay."""
+    key = f"{name}|{folder}|{content_id(spark, folder)}|{as_of(spark).isoformat()}|{RULES_VERSION}"
     return f"{name}-{hashlib.sha256(key.encode()).hexdigest()[:16]}"
 
 
@@ -111,16 +111,17 @@ def audit_log_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Append the load history of every load to the shared folder and read this run's records back."""
     records, run_id = _records(spark, folder)
     level = spark.conf.get("rigsync.audit_level", "INFO")
-    path = f"{shared_dir(spark)}/load_history"
+    path = f"{shared_dir(spark)}/load_history/run_id={run_id}"
     if not audit.append_audit(records, path, level):
         return audit.at_or_above(records, level)
-    return spark.read.parquet(path).where(F.get_json_object("context", "$.run_id") == run_id)
+    return spark.read.parquet(path)
 
 
 def multi_table_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the production load's three tables as one set and read the published set back."""
+    """Publish the production load's three tables as one set and read the published set back, stacked."""
     result = prod.load_production(Tables(spark, folder))
     run_id = run_id_for(spark, folder, "production")
     root = f"{shared_dir(spark)}/published"
-    publish.publish(spark, {"daily": result.extra["stacked"]}, root, run_id, partition_by={"daily": ["table"]})
-    return publish.read_published(spark, root, run_id, "daily").select(*prod.OUTPUT_TYPES)
+    if publish.published_attempt(spark, root, run_id) is None:
+        publish.publish(spark, result.outputs(), root, run_id)
+    return prod.stacked_output({name: publish.read_published(spark, root, run_id, name) for name in prod.DAILY_TABLES})

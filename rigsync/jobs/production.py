@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rigsync.functions.dates import parse_day as parse_day_expr
 from rigsync.functions.text import is_marker, strip_ws
+from rigsync.jobs.published import published_by
 from rigsync.operators.dedup import keep_last
 from rigsync.operators.merge import upsert_by_keys as upsert_expr
 from rigsync.plans import production as prod
@@ -24,8 +25,9 @@ def _routed_resolved(t: Tables) -> DataFrame:
 
 
 def sync_production(spark: SparkSession, folder: str) -> DataFrame:
-    """The three daily tables after applying every production upload in arrival order."""
-    return prod.load_production(Tables(spark, folder)).extra["stacked"]
+    """The three daily tables after applying every production upload in arrival order,
+    published as one set with issues and summary."""
+    return prod.stacked_output(published_by(spark, "production", lambda: prod.load_production(Tables(spark, folder)), *prod.DAILY_TABLES))
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_key(columns: Sequence[str]) -> Column:
+    """Several key columns as one struct.
+
+    A join on it shuffles both sides anew, even one that was just grouped by the same
+    columns, and only then can adaptive execution split a key that holds very many rows.
+    Null parts compare as equal inside a struct, so one side must hold none.
+    """
+    return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(columns)])
+
+
 def id_dimension(dim: DataFrame, keys: Sequence[str], id_col: str, out: str | None = None) -> DataFrame:
     """One row per key with its largest non-null id; a key stored twice never multiplies rows."""
     return (
@@ -23,11 +33,8 @@ def resolve_ids(rows: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]],
     ``on`` pairs row columns with dimension columns. Names compare as text, exactly.
     """
     dim_keys = [d for _, d in on]
-    ids = id_dimension(dim, dim_keys, id_col, out).select(
-        *[F.col(d).alias(f"_k{i}") for i, (_, d) in enumerate(on)], out
-    )
-    cond = [rows[r] == ids[f"_k{i}"] for i, (r, _) in enumerate(on)]
-    return rows.join(ids, cond, "left").drop(*[f"_k{i}" for i in range(len(on))])
+    ids = id_dimension(dim.dropna(subset=dim_keys), dim_keys, id_col, out).select(row_key(dim_keys).alias("_key"), out)
+    return rows.join(ids, row_key([r for r, _ in on]) == F.col("_key"), "left").drop("_key")
 
 
 def split_new_existing(rows: DataFrame, table: DataFrame, on: Sequence[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:

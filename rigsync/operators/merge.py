@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigsync.operators.dedup import keep_last
+from rigsync.operators.lookup import row_key
 
 
 def replace_by_key(
@@ -42,10 +43,12 @@ def replace_by_key(
     both = stored.unionByName(incoming, allowMissingColumns=True)
     # A stored row survives when no batch names its key; an incoming row when its
     # batch is the latest naming its key. Null keys never match, so they all stay.
-    kept = both.join(latest, [*scope, target_key], "left").where(
+    keys = [*scope, target_key]
+    latest = latest.dropna(subset=keys).select(row_key(keys).alias("_key"), "_latest")
+    kept = both.join(latest, row_key(keys) == F.col("_key"), "left").where(
         F.col("_latest").isNull() | (F.col(batch_order) == F.col("_latest"))
     )
-    return kept.drop("_latest", batch_order)
+    return kept.drop("_latest", "_key", batch_order)
 
 
 def upsert_by_keys(

@@ -95,13 +95,13 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def reportable(all_issues: DataFrame, files: DataFrame) -> DataFrame:
-    """Keep errors of each file's first failing stage and warnings raised before it."""
+    """Keep errors of each file's first failing stage and warnings raised up to it."""
     judged = all_issues.join(files.select("upload_id", "failed_stage"), "upload_id", "left")
     fail_rank = stage_rank(F.col("failed_stage"))
     own_rank = stage_rank(F.col("stage"))
     keep = F.when(F.col("failed_stage").isNull(), F.col("severity") == WARNING).otherwise(
         ((F.col("severity") == ERROR) & (own_rank == fail_rank))
-        | ((F.col("severity") == WARNING) & (own_rank < fail_rank))
+        | ((F.col("severity") == WARNING) & (own_rank <= fail_rank))
     )
     return judged.where(keep).drop("failed_stage")
 
@@ -139,15 +139,24 @@ class LoadResult:
     summary: per upload and target table, what the load did.
     rejects: rows refused with a reason, when the load quarantines rows.
     extra: further named frames (for example the stacked daily tables).
+    split: cuts ``extra["stacked"]``, where there is one, into the tables.
     """
 
-    def __init__(self, name: str, tables, files, issues, summary, rejects=None, extra=None):
+    def __init__(self, name: str, tables, files, issues, summary, rejects=None, extra=None, split=None):
         self.name = name
+        self.split = split
         self.tables = LazyFrames(tables)
         self.extra = LazyFrames(extra or {})
         self._parts = LazyFrames({"files": files, "issues": issues, "summary": summary,
                                   **({"rejects": rejects} if rejects is not None else {})})
 
+    def outputs(self) -> dict[str, DataFrame]:
+        """Every frame to publish, by name. Tables that share one stacked result are cut from a single computation."""
+        tables = dict(self.tables)
+        if "stacked" in self.extra and self.split:
+            tables = self.split(self.extra["stacked"].checkpoint())
+        return tables | dict(self._parts)
+
     @property
     def files(self) -> DataFrame:
         return self._parts["files"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rigsync.functions.dates import parse_utc
 from rigsync.functions.numbers import coerce_numeric, comma_decimal_only, round_to_int
 from rigsync.functions.text import is_marker, strip_ws
+from rigsync.operators.lookup import row_key
 from rigsync.operators.labels import bounded_labels
 from rigsync.operators.merge import replace_by_key
 from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, union_all
@@ -245,7 +246,9 @@ def interval_windows(rows: DataFrame) -> DataFrame:
 
 def flag_interval(welltest: DataFrame, windows: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Set process to 'x' on tests with start < time_stamp <= as_of for their tenant and well."""
-    joined = welltest.join(windows, ["tenant", "well"], "left")
+    keys = ["tenant", "well"]
+    starts = windows.dropna(subset=keys).select(row_key(keys).alias("_key"), "_start")
+    joined = welltest.join(starts, row_key(keys) == F.col("_key"), "left")
     inside = (F.col("time_stamp") > F.col("_start")) & (F.col("time_stamp") <= F.lit(as_of).cast("timestamp"))
     return joined.withColumn(
         "process", F.when(F.coalesce(inside, F.lit(False)), F.lit("x")).otherwise(F.col("process"))

@@ -23,7 +23,7 @@ from rigsync.operators.lookup import resolve_ids
 from rigsync.operators.merge import upsert_by_keys
 from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, union_all
 from rigsync.plans.suite import Rule, blocking_files, rule_issues
-from rigsync.sources.tables import Tables, spread
+from rigsync.sources.tables import Tables
 from rigsync.sources.uploads import cached_upload_context, has_header
 
 LOAD = "production"
@@ -102,7 +102,7 @@ def resolved_rows(
     repeated row is identical to its copy, but counts do.
     """
     ctx = ctx if ctx is not None else production_uploads(t)
-    rows = spread(t.production_rows)
+    rows = t.production_rows
     if distinct_rows:
         rows = rows.dropDuplicates(["upload_id", "row_no"])
     joined = typed_rows(rows).join(
@@ -205,10 +205,13 @@ def merge_destinations(t: Tables, good: DataFrame) -> DataFrame:
     return upsert_by_keys(stacked_targets(t), routed_entries(good), ("table", *KEYS), ["_order"])
 
 
+DAILY_TABLES = (*ROUTES.values(), "docwellheadpressures")
+
+
 def split_tables(stacked: DataFrame) -> dict[str, DataFrame]:
     """Per-table views of the stacked result, in each table's own columns."""
     out = {}
-    for name in (*ROUTES.values(), "docwellheadpressures"):
+    for name in DAILY_TABLES:
         part = stacked.where(F.col("table") == name)
         if name == "docwellheadpressures":
             out[name] = part.select("tenant", F.col("entityid").alias("productionptid"), "docdate", *PRESSURES)
@@ -332,6 +335,7 @@ def load_production(t: Tables, rules: Sequence[Rule] = (), resolver=None) -> Loa
         name=LOAD,
         tables={name: (lambda n=name: split_tables(stacked)[n]) for name in (*ROUTES.values(), "docwellheadpressures")},
         extra={"stacked": stacked},
+        split=split_tables,
         files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
         issues=found,
         summary=lambda: production_summary(files, good),

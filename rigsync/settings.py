@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -12,29 +10,11 @@ from pyspark.sql import SparkSession
 # creation date given to new wells. Set ``rigsync.as_of`` ('yyyy-MM-dd HH:mm:ss', UTC) per run.
 DEFAULT_AS_OF = "2025-01-15 00:00:00"
 
+# Raise it when the loads' rules change: published runs and stream progress of older rules are then left behind.
+RULES_VERSION = 2
+
 
 def as_of(spark: SparkSession) -> dt.datetime:
     """The run's "now" as a UTC instant (never the driver machine's local time)."""
     text = spark.conf.get("rigsync.as_of", DEFAULT_AS_OF)
     return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
-
-
-def code_fingerprint() -> str:
-    """Digest of the library's code, so published runs and stream state belong to one version.
-
-    A replay with the same inputs and code finds its earlier run and changes nothing;
-    a new version of the load logic starts its own runs instead of reusing old results.
-    """
-    global _FINGERPRINT
-    if _FINGERPRINT is None:
-        root = Path(__file__).resolve().parent
-        digest = hashlib.sha256()
-        for path in sorted(root.rglob("*")):
-            if path.suffix in (".py", ".sql"):
-                digest.update(str(path.relative_to(root)).encode())
-                digest.update(path.read_bytes())
-        _FINGERPRINT = digest.hexdigest()[:12]
-    return _FINGERPRINT
-
-
-_FINGERPRINT: str | None = None

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigsync.sources.tables import missing
+
 MARKER = "_published"
 
 
@@ -27,7 +29,9 @@ def published_attempt(spark: SparkSession, root: str, run_id: str) -> str | None
     """Folder of the completed attempt of ``run_id``, or None when it never completed."""
     try:
         rows = spark.read.json(_marker_path(root, run_id)).select("attempt").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing(error):
+            raise
         return None
     return rows[0]["attempt"] if rows else None
 
@@ -54,23 +58,36 @@ def publish(
         [(run_id, attempt, sorted(tables), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "run_id string, attempt string, tables array<string>, published_at timestamp",
     )
-    marker.coalesce(1).write.mode("errorifexists").json(_marker_path(root, run_id))
+    # Written aside and renamed, the marker appears whole or not at all.
+    marker.coalesce(1).write.json(f"{attempt}/{MARKER}")
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    place = path(_marker_path(root, run_id))
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) or not files.rename(path(f"{attempt}/{MARKER}"), place):
+        return read_marker(spark, root, run_id)  # another attempt was first
     return attempt
 
 
-def read_published(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
-    """A table of a completed run; fails when the run never completed."""
+def read_marker(spark: SparkSession, root: str, run_id: str) -> str:
+    """Folder of the completed attempt; fails when the run never completed."""
     attempt = published_attempt(spark, root, run_id)
     if attempt is None:
         raise FileNotFoundError(f"run {run_id} has not been published under {root}")
-    return spark.read.parquet(f"{attempt}/{name}")
+    return attempt
+
+
+def read_published(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
+    """A table of a completed run; fails when the run never completed."""
+    return spark.read.parquet(f"{read_marker(spark, root, run_id)}/{name}")
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Id of the most recently published run under ``root``."""
     try:
         markers = spark.read.json(f"{root.rstrip('/')}/runs/*/{MARKER}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing(error):
+            raise
         return None
     row = markers.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").first()
     return row["run_id"] if row else None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,7 +51,9 @@ class Tables:
             return self.overrides[name]
         try:
             return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
@@ -63,14 +67,18 @@ class Tables:
         return self.table(name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the session's cores when the scan yields fewer tasks.
 
-    A large file written as a single row group cannot be split, so every per-row
-    cleaning step before the first shuffle would run in one task. Inputs that
-    already arrive as many files or row groups are left as they are (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there; any other failure must not pass for that."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def content_id(spark: SparkSession, folder: str) -> str:
+    """Changes whenever a table under ``folder`` is rewritten: sizes and times of the stored files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*.parquet*")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for status in files.globStatus(path) or []:
+        size = files.getContentSummary(status.getPath()).getLength() if status.isDirectory() else status.getLen()
+        found.append(f"{status.getPath().getName()}|{size}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]

@@ -2,9 +2,12 @@
 
 import os
 
-from rigsync.jobs.production import sync_production, upsert_by_keys
-from rigsync.jobs.configuration import sync_esp_configuration
-from rigsync.jobs.headers import sync_header_insert
+from rigsync.jobs.production import upsert_by_keys
+from rigsync.plans.configuration import load_esp
+from rigsync.plans.headers import load_header_insert
+from rigsync.plans.production import load_production
+from rigsync.settings import as_of
+from rigsync.sources.tables import Tables
 
 
 def plan_text(df):
@@ -13,14 +16,21 @@ def plan_text(df):
 
 def test_loads_stay_in_the_jvm_without_cartesian_products(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    for job in (sync_production, upsert_by_keys, sync_esp_configuration, sync_header_insert):
-        text = plan_text(job(spark, folder))
+    t, now = Tables(spark, folder), as_of(spark)
+    plans = {
+        "production": load_production(t).extra["stacked"],
+        "upsert": upsert_by_keys(spark, folder),
+        "esp": load_esp(t, now).tables["dbesp"],
+        "header_insert": load_header_insert(t, now.date()).tables["wellheader"],
+    }
+    for name, df in plans.items():
+        text = plan_text(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-            assert bad not in text, (job.__name__, bad)
+            assert bad not in text, (name, bad)
 
 
 def test_production_scan_reads_only_needed_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    text = sync_production(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    text = plan_text(load_production(Tables(spark, folder)).extra["stacked"])
     scans = [line for line in text.splitlines() if "production_rows.parquet" in line]
     assert scans and all("comments" not in line for line in scans)
