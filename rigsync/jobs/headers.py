@@ -133,7 +133,7 @@ def unmatched_patch_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _header_ctx(t: Tables) -> DataFrame:
-    return hdr.cached_upload_context(t).where(F.col("load_kind").isin("header_update", "header_insert"))
+    return hdr.written_upload_context(t).where(F.col("load_kind").isin("header_update", "header_insert"))
 
 
 def check_ignored_columns(spark: SparkSession, folder: str) -> DataFrame:

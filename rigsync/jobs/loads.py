@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigsync.jobs.published import published_by
 from rigsync.plans import configuration as cfg
 from rigsync.plans import headers as hdr
 from rigsync.plans import history
@@ -17,20 +18,25 @@ from rigsync.plans.suite import Rule, verdicts
 from rigsync.session import shared_dir
 from rigsync.settings import RULES_VERSION, as_of
 from rigsync.sinks import audit, publish
+from rigsync.sinks.load import new_run_id
 from rigsync.sources.tables import Tables, content_id
 
 
-def all_loads(spark: SparkSession, folder: str) -> list[LoadResult]:
-    """The five loads over one folder, each applying its own uploads in arrival order."""
+def load_builders(spark: SparkSession, folder: str) -> dict[str, Callable[[], LoadResult]]:
+    """The five loads over one folder by name, each applying its own uploads in arrival order."""
     t = Tables(spark, folder)
     now = as_of(spark)
-    return [
-        prod.load_production(t),
-        cfg.load_esp(t, now),
-        cfg.load_gas_lift(t, now),
-        hdr.load_header_update(t),
-        hdr.load_header_insert(t, now.date()),
-    ]
+    return {
+        "production": lambda: prod.load_production(t),
+        "esp": lambda: cfg.load_esp(t, now),
+        "gl": lambda: cfg.load_gas_lift(t, now),
+        "header_update": lambda: hdr.load_header_update(t),
+        "header_insert": lambda: hdr.load_header_insert(t, now.date()),
+    }
+
+
+def all_loads(spark: SparkSession, folder: str) -> list[LoadResult]:
+    return [build() for build in load_builders(spark, folder).values()]
 
 
 def run_id_for(spark: SparkSession, folder: str, name: str) -> str:
@@ -40,9 +46,10 @@ def run_id_for(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def apply_upload_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily production tables after replaying every upload of every kind in arrival order,
-    with wells inserted or re-identified by header files visible to later production files."""
-    return history.replay(Tables(spark, folder), as_of(spark)).extra["production_stacked"]
+    """Every tenant table after replaying all uploads of all kinds in arrival order, published as
+    one set and stacked with a ``table`` column; columns that a table lacks are null."""
+    found = published_by(spark, "history", lambda: history.replay(Tables(spark, folder), as_of(spark)), *history.TABLES)
+    return union_all([df.withColumn("table", F.lit(name)) for name, df in found.items()])
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,13 +100,6 @@ def custom_rule(spark: SparkSession, folder: str) -> DataFrame:
     return result.issues.where(F.col("rule").isin(*[r.code for r in rules]))
 
 
-def _records(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
-    # Each append is its own entry in the history, so it gets a run id of its own.
-    run_id = f"{run_id_for(spark, folder, 'history')}-{uuid.uuid4().hex[:12]}"
-    created = as_of(spark)
-    return union_all([audit.audit_records(r, created, run_id) for r in all_loads(spark, folder)]), run_id
-
-
 def context_to_json(spark: SparkSession, folder: str) -> DataFrame:
     """The production load's history messages with their context serialised to JSON."""
     result = prod.load_production(Tables(spark, folder))
@@ -108,13 +108,12 @@ def context_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_log_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the load history of every load to the shared folder and read this run's records back."""
-    records, run_id = _records(spark, folder)
-    level = spark.conf.get("rigsync.audit_level", "INFO")
-    path = f"{shared_dir(spark)}/load_history/run_id={run_id}"
-    if not audit.append_audit(records, path, level):
-        return audit.at_or_above(records, level)
-    return spark.read.parquet(path)
+    """Carry out every load and return what these runs appended to the load history."""
+    runs = []
+    for name, build in load_builders(spark, folder).items():
+        runs.append(new_run_id(name))
+        published_by(spark, name, build, run_id=runs[-1])
+    return audit.read_history(spark, shared_dir(spark), runs)
 
 
 def multi_table_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,7 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 def alias_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every header as the load names it after the per-file legacy renames."""
     t = Tables(spark, folder)
-    ctx = up.cached_upload_context(t)
+    ctx = up.written_upload_context(t)
     return ctx.select(
         "upload_id", F.posexplode(F.arrays_zip(F.col("load_keys").alias("h"), F.col("columns").alias("c"))).alias("p", "z")
     ).select("upload_id", (F.col("p") + 1).cast("int").alias("pos"), F.col("z.h").alias("header"), F.col("z.c").alias("column"))
@@ -66,7 +66,7 @@ def _decoded(t: Tables) -> DataFrame:
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Required columns each decoded file's main sheet lacks, one row per column."""
     t = Tables(spark, folder)
-    ctx = up.cached_upload_context(t).join(_decoded(t), "upload_id", "left_semi")
+    ctx = up.written_upload_context(t).join(_decoded(t), "upload_id", "left_semi")
     required = F.create_map(
         *[x for k, cols in REQUIRED_BY_KIND.items() for x in (F.lit(k), F.array(*[F.lit(c) for c in cols]).cast("array<string>"))]
     )
@@ -80,7 +80,7 @@ def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
 def check_template_row(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each decoded production, ESP or gas-lift file starts with the template marker."""
     t = Tables(spark, folder)
-    ctx = up.cached_upload_context(t)
+    ctx = up.written_upload_context(t)
     rows = t.production_rows.select("upload_id", "row_no", F.col("wellname").alias("_key")).unionByName(
         t.config_rows.select("upload_id", "row_no", F.col("well").alias("_key"))
     )
@@ -94,7 +94,7 @@ def check_template_row(spark: SparkSession, folder: str) -> DataFrame:
 def preview_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dry-run list of the wells each decoded file names, in sheet order."""
     t = Tables(spark, folder)
-    ctx = up.cached_upload_context(t).select("upload_id", "load_kind", "load_keys")
+    ctx = up.written_upload_context(t).select("upload_id", "load_kind", "load_keys")
     rows = (
         t.production_rows.select("upload_id", "row_no", F.col("wellname").alias("_k1"), F.lit(None).cast("string").alias("_k2"))
         .unionByName(t.config_rows.select("upload_id", "row_no", F.col("well").alias("_k1"), F.lit(None).cast("string").alias("_k2")))

@@ -1,61 +1 @@
 """End-to-end loads composed from the generic operators."""
-
-import pkgutil
-
-
-def _sql(name: str) -> str:
-    """A statement shipped beside this package (works from a zip on the workers too)."""
-    return pkgutil.get_data(__name__, name).decode("utf-8")
-
-
-# Independent SQL statement of the daily tables after all production uploads,
-# used to cross-check the production load.
-DAILY_TABLES_SQL = _sql("daily_tables_after_uploads.sql")
-
-# Independent SQL statement of sumdailyproduction after upserting allocated rows.
-ALLOCATED_UPSERT_SQL = _sql("allocated_volumes_after_upserts.sql")
-
-# Independent SQL statements of the day and number readers over production rows.
-PRODUCTION_DAYS_SQL = _sql("production_days.sql")
-PRODUCTION_NUMBERS_SQL = _sql("production_numbers.sql")
-
-# Independent SQL statements of single production steps, keyed by job name.
-STEP_SQL = {
-    "resolve_ids": _sql("production_ids.sql"),
-    "route_by_value": _sql("production_routes.sql"),
-    "split_bad_dates": _sql("production_bad_days.sql"),
-    "distinct_keys": _sql("production_well_names.sql"),
-    "dedup_keep_last": _sql("production_last_rows.sql"),
-    "unmatched_keys": _sql("production_unknown_wells.sql"),
-}
-STEP_SQL["check_not_empty"] = _sql("production_empty_stage.sql")
-STEP_SQL["production_row_outcomes"] = _sql("production_outcomes.sql")
-STEP_SQL["check_allowed_values"] = _sql("production_other_origins.sql")
-STEP_SQL["bounded_label_list"] = _sql("production_unknown_labels.sql")
-
-# Independent SQL statements of header-load steps, keyed by job name.
-HEADER_STEP_SQL = {
-    "drop_missing_keys": _sql("insert_usable_names.sql"),
-    "dedup_keep_first": _sql("insert_first_rows.sql"),
-    "split_new_existing": _sql("insert_new_existing.sql"),
-    "id_high_water_mark": _sql("tenant_largest_ids.sql"),
-    "blank_to_null": _sql("header_blank_cells.sql"),
-}
-
-# Independent SQL statement of the well tests flagged after an installation.
-FLAGGED_TESTS_SQL = _sql("tests_after_installation.sql")
-
-# Independent SQL statement of the configuration sheets' UTC instants.
-CONFIG_INSTANTS_SQL = _sql("configuration_instants.sql")
-
-# Independent SQL statement of dbesp after every ESP upload.
-ESP_TABLE_SQL = _sql("esp_table_after_uploads.sql")
-
-# Independent SQL statement of wellheader after every header-update upload.
-WELLHEADER_PATCH_SQL = _sql("wellheader_after_patches.sql")
-
-# Independent SQL statement of wellheader after every header-insert upload.
-WELLHEADER_INSERT_SQL = _sql("wellheader_after_inserts.sql")
-
-# Independent SQL statement of dbgl and installrecordgl after every gas-lift upload.
-GAS_LIFT_TABLES_SQL = _sql("gas_lift_tables_after_uploads.sql")

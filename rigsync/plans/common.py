@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rigsync.session import written
+
 ERROR = "error"
 WARNING = "warning"
 
@@ -57,7 +59,7 @@ def issues(
     df: DataFrame,
     load: str,
     stage: str,
-    rule: str,
+    rule: str | Column,
     severity: str,
     message: str,
     sheet: str | None = None,
@@ -87,6 +89,23 @@ def issues(
     )
 
 
+def stage_errors(files: DataFrame, load: str, sheet: str, found: Mapping[str, tuple[str, str, Column | None]]) -> DataFrame:
+    """Errors that follow from a file's failing stage alone, in one pass over the files.
+
+    ``found`` gives per stage the rule, its message and what the issue's column holds.
+    """
+    detail = F.lit(None)
+    for stage, (rule, message, column) in found.items():
+        detail = F.when(F.col("failed_stage") == stage, F.struct(
+            F.lit(rule).alias("rule"), F.lit(message).alias("message"),
+            (F.lit(None) if column is None else column).cast("string").alias("column"))).otherwise(detail)
+    return files.withColumn("_found", detail).where(F.col("_found").isNotNull()).select(
+        F.lit(load).alias("load"), F.col("upload_id").cast("bigint").alias("upload_id"), "tenant",
+        F.lit(sheet).alias("sheet"), F.col("failed_stage").alias("stage"), "_found.rule", F.lit(ERROR).alias("severity"),
+        "_found.column", F.lit(None).cast("bigint").alias("total"), F.lit(None).cast("array<string>").alias("labels"),
+        "_found.message")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -152,10 +171,8 @@ class LoadResult:
 
     def outputs(self) -> dict[str, DataFrame]:
         """Every frame to publish, by name. Tables that share one stacked result are cut from a single computation."""
-        tables = dict(self.tables)
-        if "stacked" in self.extra and self.split:
-            tables = self.split(self.extra["stacked"].checkpoint())
-        return tables | dict(self._parts)
+        cut = self.split(written(self.extra["stacked"])) if "stacked" in self.extra and self.split else {}
+        return {name: self.tables[name] for name in self.tables if name not in cut} | cut | dict(self._parts)
 
     @property
     def files(self) -> DataFrame:

@@ -8,6 +8,7 @@ every well they name and flag that well's tests taken after installation.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from rigsync.functions.text import is_marker, strip_ws
 from rigsync.operators.lookup import row_key
 from rigsync.operators.labels import bounded_labels
 from rigsync.operators.merge import replace_by_key
-from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, union_all
+from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, stage_errors, union_all
+from rigsync.plans.suite import Rule, blocking_files, mark_blocked, rule_issues, with_rule_issues
+from rigsync.session import written
 from rigsync.sources.tables import Tables
-from rigsync.sources.uploads import cached_upload_context, has_header
+from rigsync.sources.uploads import written_upload_context, has_header
 
 # Pump polynomial coefficients every ESP sheet must fill.
 PUMP_COEFFICIENTS = ("x5", "x4", "x3", "x2", "x1", "x0", "x51", "x41", "x31", "x21", "x11", "x01")
@@ -32,6 +35,13 @@ SECOND_PUMP_COEFFICIENTS = (
 ESP_CONSTANTS = {"gassepef": 90, "wearfactor1": 1}
 SHEETS = {"esp": "ESP", "gl": "GAS LIFT"}
 VALVE_SHEET = "VALVULAS"
+# What the rules of the ESP suite report.
+ESP_MESSAGES = {
+    "check_timestamp": "time_stamp column absent or empty",
+    "check_required_columns": "required column missing",
+    "check_non_null": "required values empty or unreadable",
+    "check_conditional_required": "second-pump coefficients missing on rows declaring a second pump",
+}
 
 DBESP_TEXT = ("pump_model", "pump2")
 DBGL_NUMBERS = ("inj_gas_rate", "inj_pressure")
@@ -39,7 +49,7 @@ VALVE_NUMBERS = ("depth_md", "port_size", "ptro")
 
 
 def config_uploads(t: Tables, kind: str) -> DataFrame:
-    return cached_upload_context(t).where(F.col("load_kind") == kind)
+    return written_upload_context(t).where(F.col("load_kind") == kind)
 
 
 def config_rows(t: Tables, ctx: DataFrame, kind: str) -> DataFrame:
@@ -136,18 +146,18 @@ def valve_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def template_facts(rows: DataFrame, key: str, prefix: str = "") -> DataFrame:
-    """Per file: first non-null key by row order, row count and data-row count."""
-    return rows.groupBy("upload_id").agg(
+def template_facts(key: str, prefix: str = "") -> list[Column]:
+    """Aggregates per file: first non-null key by row order, row count and data-row count."""
+    return [
         F.count(F.lit(1)).alias(f"{prefix}n_rows"),
         F.min_by(key, F.when(F.col(key).isNotNull(), F.col("row_no"))).alias(f"{prefix}first_key"),
         F.count(F.when(~F.col("marker"), 1)).alias(f"{prefix}data_rows"),
-    )
+    ]
 
 
 def valve_sheet_status(ctx: DataFrame, valves: DataFrame) -> DataFrame:
     """Per gas-lift file: the valve sheet's status, its severity and data-row count."""
-    facts = ctx.join(template_facts(valves, "wellname", "v_"), "upload_id", "left")
+    facts = ctx.join(valves.groupBy("upload_id").agg(*template_facts("wellname", "v_")), "upload_id", "left")
     status = (
         F.when(~F.coalesce(F.array_contains("sheets", VALVE_SHEET), F.lit(False)), "missing")
         .when(F.coalesce(F.col("v_n_rows"), F.lit(0)) == 0, "empty")
@@ -229,17 +239,17 @@ def duplicate_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def interval_windows(rows: DataFrame) -> DataFrame:
-    """Per tenant and well, the earliest usable installation start among the given rows.
+def interval_windows(rows: DataFrame, *per: str) -> DataFrame:
+    """Per tenant and well (and ``per``), the earliest usable installation start among the given rows.
 
     Every window ends at the same ``as_of``, so their union is one interval opening
     at the earliest start: an equi-join with no fan-out replaces the range join.
     """
     return (
         rows.where(~F.col("marker") & F.col("well").isNotNull())
-        .select("tenant", "well", running_instant().alias("running"))
+        .select(*per, "tenant", "well", running_instant().alias("running"))
         .where(F.col("running").isNotNull())
-        .groupBy("tenant", "well")
+        .groupBy(*per, "tenant", "well")
         .agg(F.min("running").alias("_start"))
     )
 
@@ -255,8 +265,8 @@ def flag_interval(welltest: DataFrame, windows: DataFrame, as_of: dt.datetime) -
     ).select(*welltest.columns)
 
 
-def esp_rule_facts(rows: DataFrame) -> DataFrame:
-    """One aggregation per ESP file holding everything its rule suite needs."""
+def esp_rule_facts() -> list[Column]:
+    """Aggregates per ESP file holding everything its rule suite needs."""
     data = ~F.col("marker")
     flagged = data & F.col("pump2").isNotNull()
     aggs = [
@@ -268,7 +278,7 @@ def esp_rule_facts(rows: DataFrame) -> DataFrame:
         F.count(F.when(flagged & has_header(c) & _number(c).isNull(), 1)).alias(f"_n_{c}")
         for c in SECOND_PUMP_COEFFICIENTS
     ]
-    return rows.groupBy("upload_id").agg(*aggs)
+    return aggs
 
 
 def esp_rules_pass() -> Column:
@@ -289,18 +299,18 @@ def _template_ok(prefix: str = "") -> Column:
     return F.coalesce(is_marker(F.col(f"{prefix}first_key")), F.lit(False))
 
 
-def config_files(ctx: DataFrame, rows: DataFrame, kind: str, valves: DataFrame | None) -> DataFrame:
+def config_files(ctx: DataFrame, rows: DataFrame, kind: str, valves: DataFrame | None,
+                 blocked: DataFrame | None = None) -> DataFrame:
     """Per file of the kind: facts and the first failing stage (null when it applies)."""
-    per_file = template_facts(rows, "well")
-    if kind == "esp":
-        per_file = per_file.join(esp_rule_facts(rows), "upload_id", "inner")
-    facts = ctx.join(per_file, "upload_id", "left")
+    per_file = rows.groupBy("upload_id").agg(*template_facts("well"), *(esp_rule_facts() if kind == "esp" else []))
+    facts = mark_blocked(ctx.join(per_file, "upload_id", "left"), blocked)
     checks = [
         ("admission", F.col("admitted")),
         ("routing", F.col("routed")),
         ("read", F.coalesce(F.col("n_rows"), F.lit(0)) > 0),
         ("template", has_header("well") & _template_ok()),
         ("data", F.col("data_rows") > 0),
+        ("rules", ~F.col("blocked")),
     ]
     if kind == "esp":
         checks.append(("rules", esp_rules_pass()))
@@ -316,30 +326,22 @@ def _config_issues(load: str, kind: str, files: DataFrame, findings: DataFrame |
     f = files.select("upload_id", F.col("tenant_code").alias("tenant"), "reason", "failed_stage", *(
         ["valve_status", "valve_data_rows"] if "valve_status" in files.columns else []))
     frames = [
-        issues(f.where(F.col("failed_stage") == "admission"), load, "admission", "file_admission", ERROR,
-               "file refused", sheet=sheet, column=F.col("reason")),
-        issues(f.where(F.col("failed_stage") == "routing"), load, "routing", "tenant_routing", ERROR,
-               "company is not a configured tenant", sheet=sheet),
-        issues(f.where(F.col("failed_stage") == "read"), load, "read", "check_not_empty", ERROR,
-               "sheet missing or empty", sheet=sheet),
-        issues(f.where(F.col("failed_stage") == "template"), load, "template", "check_template_row", ERROR,
-               "first keyed row is not the template marker", sheet=sheet, column=F.lit("well")),
-        issues(f.where(F.col("failed_stage") == "data"), load, "data", "check_not_empty", ERROR,
-               "no data rows after removing template rows", sheet=sheet),
+        stage_errors(f, load, sheet, {
+            "admission": ("file_admission", "file refused", F.col("reason")),
+            "routing": ("tenant_routing", "company is not a configured tenant", None),
+            "read": ("check_not_empty", "sheet missing or empty", None),
+            "template": ("check_template_row", "first keyed row is not the template marker", F.lit("well")),
+            "data": ("check_not_empty", "no data rows after removing template rows", None),
+        }),
         issues(bounded_labels(dups, ["upload_id", "tenant"], F.col("key"), [F.col("second_row")]),
                load, "rules", "check_duplicate_keys", WARNING,
                "wells repeated in the sheet; every row is kept", sheet=sheet, column=F.lit("well"),
                total="total", labels="labels"),
     ]
     if findings is not None:
-        for rule, message in (
-            ("check_timestamp", "time_stamp column absent or empty"),
-            ("check_required_columns", "required column missing"),
-            ("check_non_null", "required values empty or unreadable"),
-            ("check_conditional_required", "second-pump coefficients missing on rows declaring a second pump"),
-        ):
-            frames.append(issues(findings.where(F.col("rule") == rule), load, "rules", rule, ERROR, message,
-                                 sheet=sheet, column="column", total="total", labels="labels"))
+        message = F.create_map(*[F.lit(x) for pair in ESP_MESSAGES.items() for x in pair])
+        frames.append(issues(findings, load, "rules", F.col("rule"), ERROR, "", sheet=sheet, column="column", total="total",
+                             labels="labels").withColumn("message", F.element_at(message, F.col("rule"))))
     if "valve_status" in f.columns:
         frames.append(issues(f.where(F.col("valve_status") == "missing"), load, "rules", "optional_sheet_scan",
                              WARNING, "valve sheet missing; valves unchanged", sheet=VALVE_SHEET))
@@ -349,30 +351,60 @@ def _config_issues(load: str, kind: str, files: DataFrame, findings: DataFrame |
     return reportable(union_all(frames), files)
 
 
-def _summary(load: str, files: DataFrame, written: dict[str, DataFrame], flagged_rows: DataFrame) -> DataFrame:
-    """Per file and table: rows appended (replacing the named wells) and usable flag windows."""
+def tests_flagged(welltest: DataFrame, windows: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per upload, how many stored tests its wells' windows (start, as_of] hold.
+
+    ``windows`` has one row per upload_id, tenant and well with its ``_start``. Tests of
+    later days are counted from sums per day, and only those of the starting day are
+    compared one by one, so a well with very many tests and files never forms all pairs.
+    """
+    keys = ["tenant", "well", "_day"]
+    starts = windows.withColumn("_day", F.to_date("_start"))
+    tests = welltest.where(F.col("time_stamp") <= F.lit(as_of).cast("timestamp")).select(
+        "tenant", "well", "time_stamp", F.to_date("time_stamp").alias("_day"))
+    daily = tests.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).unionByName(
+        starts.select(*keys, F.lit(0).cast("bigint").alias("_n")).distinct()).groupBy(*keys).agg(F.sum("_n").alias("_n"))
+    after = Window.partitionBy("tenant", "well").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = starts.join(daily.withColumn("_later", F.sum("_n").over(after)), keys).select("upload_id", F.col("_later").alias("_n"))
+    same_day = starts.join(tests, keys).where(F.col("time_stamp") > F.col("_start")).select(
+        "upload_id", F.lit(1).cast("bigint").alias("_n"))
+    return later.unionByName(same_day).groupBy("upload_id").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("flagged"))
+
+
+def _summary(load: str, files: DataFrame, sources: dict[str, DataFrame], flagged_rows: DataFrame,
+             welltest: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per file and table: rows appended (replacing the named wells); for well tests the
+    usable sheet rows and how many stored tests they flag."""
     per = []
-    for table, df in written.items():
+    for table, df in sources.items():
         counts = df.groupBy(F.col("_batch.upload_id").alias("upload_id")).agg(F.count(F.lit(1)).alias("rows"))
         per.append(files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage")
                    .withColumn("table", F.lit(table)).join(counts, "upload_id", "left"))
     windows = flagged_rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
     per.append(files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage")
-               .withColumn("table", F.lit("welltest")).join(windows, "upload_id", "left"))
+               .withColumn("table", F.lit("welltest")).join(windows, "upload_id", "left")
+               .join(tests_flagged(welltest, interval_windows(flagged_rows, "upload_id"), as_of), "upload_id", "left")
+               .withColumn("flagged", F.coalesce("flagged", F.lit(0))))
     out = union_all(per).withColumn("rows", F.coalesce("rows", F.lit(0)))
     return out.select(
         F.lit(load).alias("load"), "upload_id", "tenant", "table",
         F.when(~F.col("applied"), "rejected").when(F.col("rows") == 0, "skipped").otherwise("applied").alias("status"),
         F.col("failed_stage").alias("reason"),
         F.when(F.col("applied"), F.col("rows")).otherwise(F.lit(0)).cast("bigint").alias("rows"),
+        "flagged",
     )
 
 
-def load_esp(t: Tables, as_of: dt.datetime) -> LoadResult:
-    """Apply every ESP upload, in arrival order, to dbesp and flag later well tests."""
+def load_esp(t: Tables, as_of: dt.datetime, rules: Sequence[Rule] = ()) -> LoadResult:
+    """Apply every ESP upload, in arrival order, to dbesp and flag later well tests.
+
+    ``rules`` are user checks over the sheet's rows as text cells, with upload_id,
+    tenant, row_no and ``marker``; their errors reject files at stage 'rules'.
+    """
     ctx = config_uploads(t, "esp")
     rows = config_rows(t, ctx, "esp")
-    files = config_files(ctx, rows, "esp", None).cache()
+    custom = rule_issues(rows, rules, "esp", SHEETS["esp"])
+    files = written(config_files(ctx, rows, "esp", None, blocking_files(custom)))
     applied_rows = rows.join(files.where("applied").select("upload_id"), "upload_id", "left_semi")
     data = applied_rows.where(~F.col("marker"))
     source = esp_values(data)
@@ -384,18 +416,23 @@ def load_esp(t: Tables, as_of: dt.datetime) -> LoadResult:
             "welltest": lambda: flag_interval(t.welltest, interval_windows(data), as_of),
         },
         files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
-        issues=lambda: _config_issues("esp", "esp", files, esp_rule_findings(rows, ctx), duplicate_keys(rows)),
-        summary=lambda: _summary("esp", files, {"dbesp": source}, windows_rows),
+        issues=lambda: with_rule_issues(
+            _config_issues("esp", "esp", files, esp_rule_findings(rows, ctx), duplicate_keys(rows)), custom, files),
+        summary=lambda: _summary("esp", files, {"dbesp": source}, windows_rows, t.welltest, as_of),
         extra={"windows": lambda: interval_windows(data)},
     )
 
 
-def load_gas_lift(t: Tables, as_of: dt.datetime) -> LoadResult:
-    """Apply every gas-lift upload to dbgl, its valve sheet to installrecordgl, and flag tests."""
+def load_gas_lift(t: Tables, as_of: dt.datetime, rules: Sequence[Rule] = ()) -> LoadResult:
+    """Apply every gas-lift upload to dbgl, its valve sheet to installrecordgl, and flag tests.
+
+    ``rules`` work as in the ESP load, over the rows of the main sheet.
+    """
     ctx = config_uploads(t, "gl")
     rows = config_rows(t, ctx, "gl")
     valves = valve_rows(t, ctx)
-    files = config_files(ctx, rows, "gl", valves).cache()
+    custom = rule_issues(rows, rules, "gl", SHEETS["gl"])
+    files = written(config_files(ctx, rows, "gl", valves, blocking_files(custom)))
     applied = files.where("applied")
     data = rows.join(applied.select("upload_id"), "upload_id", "left_semi").where(~F.col("marker"))
     source = gl_values(data)
@@ -414,8 +451,9 @@ def load_gas_lift(t: Tables, as_of: dt.datetime) -> LoadResult:
             "welltest": lambda: flag_interval(t.welltest, interval_windows(data), as_of),
         },
         files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
-        issues=lambda: _config_issues("gl", "gl", files, None, duplicate_keys(rows)),
-        summary=lambda: _summary("gl", files, {"dbgl": source, "installrecordgl": valve_source}, windows_rows),
+        issues=lambda: with_rule_issues(_config_issues("gl", "gl", files, None, duplicate_keys(rows)), custom, files),
+        summary=lambda: _summary("gl", files, {"dbgl": source, "installrecordgl": valve_source}, windows_rows,
+                                 t.welltest, as_of),
         extra={"windows": lambda: interval_windows(data)},
     )
 

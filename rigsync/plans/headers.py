@@ -8,6 +8,7 @@ plain integers or the fixed day formats; text is stored exactly as typed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,14 @@ from rigsync.functions.text import is_blank, is_marker
 from rigsync.operators.dedup import keep_first
 from rigsync.operators.ids import assign_sequential_ids, high_water_mark
 from rigsync.operators.labels import bounded_labels
+from rigsync.operators.lookup import row_key
 from rigsync.operators.merge import patch_by_key
 from rigsync.operators.rows import usable_key
-from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, union_all
+from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, stage_errors, union_all
+from rigsync.plans.suite import Rule, blocking_files, mark_blocked, rule_issues, with_rule_issues
+from rigsync.session import written
 from rigsync.sources.tables import Tables
-from rigsync.sources.uploads import cached_upload_context, has_column
+from rigsync.sources.uploads import written_upload_context, has_column
 
 KEY = "wellname"
 # Columns the insert load fills itself: ids are generated and mirrored, tenant comes from routing.
@@ -73,7 +77,7 @@ def invalid_provided(name: str, data_type: T.DataType) -> Column:
 
 
 def header_uploads(t: Tables, kind: str) -> DataFrame:
-    return cached_upload_context(t).where(F.col("load_kind") == kind)
+    return written_upload_context(t).where(F.col("load_kind") == kind)
 
 
 def key_cell() -> Column:
@@ -140,14 +144,32 @@ def unmatched_patches(patches: DataFrame, wellheader: DataFrame) -> DataFrame:
     return patches.where(F.col("_any")).join(names, ["tenant", KEY], "left_anti")
 
 
-def update_files(ctx: DataFrame, rows: DataFrame, patches: DataFrame, wellheader: DataFrame) -> DataFrame:
+def with_since(wellheader: DataFrame, since: Column | None = None) -> DataFrame:
+    """Well-master rows with ``_since``: the (received_at, upload_id) of the file that inserted them, null when stored."""
+    never = F.lit(None).cast("struct<received_at:timestamp,upload_id:bigint>")
+    return wellheader.withColumn("_since", never if since is None else since)
+
+
+def mark_known(patches: DataFrame, master: DataFrame) -> DataFrame:
+    """Patches with ``_known``: whether the tenant's master held the named well when the file arrived."""
+    keys = ["tenant", KEY]
+    names = master.dropna(subset=keys).groupBy(*keys).agg(F.max("_since").alias("_since")).select(
+        row_key(keys).alias("_name"), "_since", F.lit(True).alias("_found"))
+    arrived = F.struct(F.col("_order.received_at"), F.col("_order.upload_id"))
+    known = F.col("_found") & (F.col("_since").isNull() | (F.col("_since") < arrived))
+    return patches.join(names, row_key(keys) == F.col("_name"), "left").withColumn(
+        "_known", F.coalesce(known, F.lit(False))).drop("_name", "_since", "_found")
+
+
+def update_files(ctx: DataFrame, rows: DataFrame, patches: DataFrame, wellheader: DataFrame,
+                 blocked: DataFrame | None = None) -> DataFrame:
     cols = [c for c in target_columns(wellheader) if c != KEY]
     facts = rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))
     bad = patches.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.bool_or(F.greatest(*[F.col(f"_bad_{c}").cast("int") for c in cols]).cast("boolean")).alias("has_bad"),
     )
-    f = ctx.join(facts, "upload_id", "left").join(bad, "upload_id", "left")
+    f = mark_blocked(ctx.join(facts, "upload_id", "left").join(bad, "upload_id", "left"), blocked)
     other = F.arrays_overlap(F.col("columns"), F.array(*[F.lit(c) for c in cols]))
     return file_status(
         f,
@@ -158,42 +180,45 @@ def update_files(ctx: DataFrame, rows: DataFrame, patches: DataFrame, wellheader
             ("columns", has_column(KEY)),
             ("data", F.coalesce(F.col("data_rows"), F.lit(0)) > 0),
             ("target", F.coalesce(other, F.lit(False))),
-            ("rules", ~F.coalesce(F.col("has_bad"), F.lit(False))),
+            ("rules", ~F.coalesce(F.col("has_bad"), F.lit(False)) & ~F.col("blocked")),
         ],
     )
 
 
 def _front_errors(load: str, f: DataFrame) -> list[DataFrame]:
-    return [
-        issues(f.where(F.col("failed_stage") == "admission"), load, "admission", "file_admission", ERROR,
-               "file refused", sheet="WELLHEADER", column=F.col("reason")),
-        issues(f.where(F.col("failed_stage") == "routing"), load, "routing", "tenant_routing", ERROR,
-               "company is not a configured tenant", sheet="WELLHEADER"),
-        issues(f.where(F.col("failed_stage") == "read"), load, "read", "check_not_empty", ERROR,
-               "sheet missing or empty", sheet="WELLHEADER"),
-        issues(f.where(F.col("failed_stage") == "columns"), load, "columns", "check_required_columns", ERROR,
-               "required column missing", sheet="WELLHEADER", column=F.lit(KEY)),
-        issues(f.where(F.col("failed_stage") == "data"), load, "data", "check_not_empty", ERROR,
-               "no row names a well", sheet="WELLHEADER"),
-    ]
-
-
-def load_header_update(t: Tables) -> LoadResult:
-    """Patch existing wells from every header-update upload, in arrival order."""
+    return [stage_errors(f, load, "WELLHEADER", {
+        "admission": ("file_admission", "file refused", F.col("reason")),
+        "routing": ("tenant_routing", "company is not a configured tenant", None),
+        "read": ("check_not_empty", "sheet missing or empty", None),
+        "columns": ("check_required_columns", "required column missing", F.lit(KEY)),
+        "data": ("check_not_empty", "no row names a well", None),
+    })]
+
+
+def load_header_update(t: Tables, master: DataFrame | None = None, rules: Sequence[Rule] = ()) -> LoadResult:
+    """Patch existing wells from every header-update upload, in arrival order.
+
+    ``master`` is the well master to patch when wells join it over time (see ``with_since``);
+    a file patches only wells that were there before it. ``rules`` are user checks over the
+    sheet's rows as text cells; their errors reject files at stage 'rules'.
+    """
     ctx = header_uploads(t, "header_update")
     rows = header_rows(t, ctx)
     wellheader = t.wellheader
-    patches = patch_frame(rows, wellheader)
-    files = update_files(ctx, rows, patches, wellheader).cache()
+    master = with_since(wellheader) if master is None else master
+    custom = rule_issues(rows, rules, "header_update", "WELLHEADER")
+    patches = written(mark_known(patch_frame(rows, wellheader), master))
+    files = written(update_files(ctx, rows, patches, wellheader, blocking_files(custom)))
     applied = patches.join(files.where("applied").select("upload_id"), "upload_id", "left_semi")
+    known = applied.where("_known")
 
     def found() -> DataFrame:
         f = files.withColumn("tenant", F.col("tenant_code"))
-        unmatched = unmatched_patches(applied, wellheader)
+        unmatched = applied.where(F.col("_any") & ~F.col("_known"))
         errs = _front_errors("header_update", f) + [
             issues(f.where(F.col("failed_stage") == "target"), "header_update", "target", "conform_to_target", ERROR,
                    "no column of the sheet is a well-master column", sheet="WELLHEADER"),
-            issues(f.where(F.col("failed_stage") == "rules"), "header_update", "rules", "check_types", ERROR,
+            issues(f.where((F.col("failed_stage") == "rules") & F.col("has_bad")), "header_update", "rules", "check_types", ERROR,
                    "cells that do not have their column's type", sheet="WELLHEADER"),
         ]
         warns = [
@@ -203,12 +228,10 @@ def load_header_update(t: Tables) -> LoadResult:
                    "header_update", "apply", "unmatched_patch_rows", WARNING, "wells not found in the well master",
                    sheet="WELLHEADER", column=F.lit(KEY), total="total", labels="labels"),
         ]
-        return reportable(union_all(errs + warns), files)
+        return with_rule_issues(reportable(union_all(errs + warns), files), custom, files)
 
     def summary() -> DataFrame:
-        updated = applied.where(F.col("_any")).join(
-            wellheader.select("tenant", KEY).distinct(), ["tenant", KEY], "left_semi"
-        ).groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
+        updated = known.where("_any").groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
         return files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage").join(
             updated, "upload_id", "left"
         ).select(
@@ -219,10 +242,11 @@ def load_header_update(t: Tables) -> LoadResult:
 
     return LoadResult(
         name="header_update",
-        tables={"wellheader": lambda: apply_patches(wellheader, applied)},
+        tables={"wellheader": lambda: apply_patches(master.drop("_since"), known)},
         files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
         issues=found,
         summary=summary,
+        extra={"patches": known},
     )
 
 
@@ -276,8 +300,8 @@ def insert_candidates(t: Tables, ctx: DataFrame) -> DataFrame:
     return assign_sequential_ids(candidates, ["tenant"], ["received_at", "upload_id"], "row_no", base)
 
 
-def new_well_rows(candidates: DataFrame, wellheader: DataFrame, run_day: dt.date) -> DataFrame:
-    """Inserted master rows for candidates without a reason, typed to the master's columns."""
+def new_well_rows(candidates: DataFrame, wellheader: DataFrame, run_day: dt.date, keep: Sequence[str] = ()) -> DataFrame:
+    """Inserted master rows for candidates without a reason, typed to the master's columns; ``keep`` adds candidate columns."""
     schema = wellheader.schema
     values = {}
     for c in wellheader.columns:
@@ -295,15 +319,15 @@ def new_well_rows(candidates: DataFrame, wellheader: DataFrame, run_day: dt.date
             elif c in DEFAULTS:
                 v = F.when(provided(c).isNull(), F.lit(DEFAULTS[c])).otherwise(v)
             values[c] = v.cast(dtype)
-    return candidates.where(F.col("reason").isNull()).select(*[values[c].alias(c) for c in wellheader.columns])
+    return candidates.where(F.col("reason").isNull()).select(*[values[c].alias(c) for c in wellheader.columns], *keep)
 
 
-def insert_files(ctx: DataFrame, rows: DataFrame) -> DataFrame:
+def insert_files(ctx: DataFrame, rows: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
     facts = rows.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(usable_key(F.col("_key"))).alias("data_rows"),
     )
-    f = ctx.join(facts, "upload_id", "left")
+    f = mark_blocked(ctx.join(facts, "upload_id", "left"), blocked)
     return file_status(
         f,
         [
@@ -313,17 +337,22 @@ def insert_files(ctx: DataFrame, rows: DataFrame) -> DataFrame:
             ("columns", has_column(KEY)),
             ("data", F.coalesce(F.col("data_rows"), F.lit(0)) > 0),
             ("target", has_column("apinum")),
+            ("rules", ~F.col("blocked")),
         ],
     )
 
 
-def load_header_insert(t: Tables, run_day: dt.date) -> LoadResult:
-    """Add unseen wells from every header-insert upload, in arrival order."""
+def load_header_insert(t: Tables, run_day: dt.date, rules: Sequence[Rule] = ()) -> LoadResult:
+    """Add unseen wells from every header-insert upload, in arrival order.
+
+    ``rules`` work as in ``load_header_update``.
+    """
     ctx = header_uploads(t, "header_insert")
     rows = header_rows(t, ctx)
-    files = insert_files(ctx, rows).cache()
+    custom = rule_issues(rows, rules, "header_insert", "WELLHEADER")
+    files = written(insert_files(ctx, rows, blocking_files(custom)))
     applied_ctx = ctx.join(files.where("applied").select("upload_id"), "upload_id", "left_semi")
-    candidates = insert_candidates(t, applied_ctx)
+    candidates = written(insert_candidates(t, applied_ctx))
     wellheader = t.wellheader
 
     def firsts() -> DataFrame:
@@ -357,7 +386,7 @@ def load_header_insert(t: Tables, run_day: dt.date) -> LoadResult:
                    "header_insert", "apply", "quarantine_rows", WARNING, "rows the well master refuses",
                    sheet="WELLHEADER", column="reason", total="total", labels="labels"),
         ]
-        return reportable(union_all(errs + warns), files)
+        return with_rule_issues(reportable(union_all(errs + warns), files), custom, files)
 
     def summary() -> DataFrame:
         counts = candidates.groupBy("upload_id").agg(

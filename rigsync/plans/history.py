@@ -2,53 +2,66 @@
 
 The loads interact only through the well master: wells inserted by a header file
 and entityids patched by an update file are visible to production files that
-arrive later. Within a name the master holds either stored rows (present from the
-start) or one inserted row (present from its insert), because inserts skip names
-that exist. So the id a production file sees for a name is the last entityid patch
-between the name's appearance and the file, else the name's own largest id.
+arrive later. So inserts are settled first, then updates, then production, each
+load written out before the next one reads it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigsync.operators.merge import patch_by_key
+from rigsync.operators.lookup import row_key
 from rigsync.plans import configuration as cfg
 from rigsync.plans import headers as hdr
 from rigsync.plans import production as prod
 from rigsync.plans.common import LoadResult, union_all
 from rigsync.sources.tables import Tables
 
-
-def _names_with_start(wellheader: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Per tenant and name: largest non-null entityid and when the name appeared (null: always)."""
-    stored = wellheader.select("tenant", "wellname", "entityid", F.lit(None).cast(inserted.schema["_since"].dataType).alias("_since"))
-    both = stored.unionByName(inserted.select("tenant", "wellname", "entityid", "_since"))
-    return both.groupBy("tenant", "wellname").agg(F.max("entityid").alias("_base"), F.max("_since").alias("_since"))
-
-
-def history_resolver(names: DataFrame, id_patches: DataFrame):
+NAME = ("tenant", "wellname")
+# Every tenant table that some load changes.
+TABLES = ("wellheader", *prod.DAILY_TABLES, "dbesp", "dbgl", "installrecordgl", "welltest")
+
+
+def ids_on_arrival(asks: DataFrame, master: DataFrame, patches: DataFrame) -> DataFrame:
+    """The entityid each asked name had when its file arrived; null while the name was unknown.
+
+    ``asks`` holds tenant, wellname, received_at and upload_id; ``master`` well rows with
+    ``_since``; ``patches`` rows of applied update files. One ordered pass per name carries
+    the last id forward, so its cost is the number of files naming a well, not file pairs.
+    """
+    def event(df: DataFrame, order: str, row_no, value, appears: bool, asked: bool) -> DataFrame:
+        return df.select(
+            *NAME, F.col(f"{order}.received_at").alias("_at"), F.col(f"{order}.upload_id").alias("_file"),
+            row_no.cast("bigint").alias("_row"), value.cast("bigint").alias("_id"),
+            F.lit(appears).alias("_appears"), F.lit(asked).alias("_asked"))
+
+    names = master.groupBy(*NAME).agg(F.max("entityid").alias("entityid"), F.max("_since").alias("_since"))
+    events = union_all([
+        event(names, "_since", F.lit(0), F.col("entityid"), True, False),
+        event(patches.where(F.col("entityid").isNotNull()), "_order", F.col("_order.row_no"), F.col("entityid"), False, False),
+        event(asks.withColumn("_order", F.struct("received_at", "upload_id")), "_order", F.lit(0), F.lit(None), False, True),
+    ])
+    # A stored name has no arrival, and nulls sort first.
+    before = Window.partitionBy(*NAME).orderBy("_at", "_file", "_row").rowsBetween(Window.unboundedPreceding, 0)
+    return events.select(
+        *NAME, F.col("_file").alias("upload_id"), "_asked",
+        F.when(F.max("_appears").over(before), F.last("_id", ignorenulls=True).over(before)).alias("entityid"),
+    ).where("_asked").drop("_asked")
+
+
+def history_resolver(t: Tables, master: DataFrame, patches: DataFrame):
     """Resolve each production row to the entityid its name had when its file arrived."""
 
     def resolve(rows: DataFrame) -> DataFrame:
-        order = F.struct("received_at", "upload_id")
-        asks = rows.select("tenant", "wellname", "received_at", "upload_id").distinct()
-        seen = asks.join(names, ["tenant", "wellname"], "inner").where(
-            F.col("_since").isNull() | (F.col("_since") < order)
-        )
-        porder = F.struct(F.col("_porder.received_at"), F.col("_porder.upload_id"))
-        applies = (porder < order) & (F.col("_since").isNull() | (porder > F.col("_since")))
-        patched = seen.join(id_patches, ["tenant", "wellname"], "left").withColumn(
-            "_pvalue", F.when(F.coalesce(applies, F.lit(False)), F.col("_pvalue"))
-        )
-        ids = patched.groupBy("tenant", "wellname", "received_at", "upload_id").agg(
-            F.coalesce(F.max_by("_pvalue", F.when(F.col("_pvalue").isNotNull(), F.col("_porder"))),
-                       F.max("_base")).alias("entityid")
-        )
-        return rows.join(ids, ["tenant", "wellname", "received_at", "upload_id"], "left")
+        files = prod.production_uploads(t).select(
+            "upload_id", F.col("tenant_code").alias("tenant"), "received_at").dropDuplicates(["upload_id"])
+        asks = t.production_rows.where(F.col("wellname").isNotNull()).select("upload_id", "wellname").distinct().join(files, "upload_id")
+        keys = ["upload_id", "wellname"]
+        ids = ids_on_arrival(asks, master, patches).select(row_key(keys).alias("_key"), "entityid")
+        return rows.join(ids, row_key(keys) == F.col("_key"), "left").drop("_key")
 
     return resolve
 
@@ -56,67 +69,33 @@ def history_resolver(names: DataFrame, id_patches: DataFrame):
 def replay(t: Tables, as_of: dt.datetime) -> LoadResult:
     """All tenant tables after applying every upload in arrival order."""
     inserts = hdr.load_header_insert(t, as_of.date())
-    candidates = inserts.extra["candidates"]
-    inserted = hdr.new_well_rows(candidates, t.wellheader, as_of.date()).join(
-        candidates.where(F.col("reason").isNull()).select(
-            "tenant", F.col("new_id").alias("id"), F.struct("received_at", "upload_id").alias("_since")
-        ),
-        ["tenant", "id"],
-        "inner",
-    )
-
-    upd_ctx = hdr.header_uploads(t, "header_update")
-    upd_rows = hdr.header_rows(t, upd_ctx)
-    patches = hdr.patch_frame(upd_rows, t.wellheader)
-    upd_files = hdr.update_files(upd_ctx, upd_rows, patches, t.wellheader)
-    applied = patches.join(upd_files.where("applied").select("upload_id"), "upload_id", "left_semi")
-
-    def wellheader() -> DataFrame:
-        since_type = inserted.schema["_since"].dataType
-        master = t.wellheader.withColumn("_since", F.lit(None).cast(since_type)).unionByName(inserted)
-        since = master.groupBy("tenant", "wellname").agg(F.max("_since").alias("_since"))
-        usable_patches = applied.join(since, ["tenant", "wellname"], "left").where(
-            F.col("_since").isNull()
-            | (F.struct(F.col("_order.received_at"), F.col("_order.upload_id")) > F.col("_since"))
-        ).drop("_since")
-        cols = [c for c in hdr.target_columns(t.wellheader) if c != hdr.KEY]
-        return patch_by_key(master.drop("_since"), usable_patches, ["tenant", hdr.KEY], cols, F.col("_order"))
-
-    id_patches = applied.where(F.col("entityid").isNotNull()).select(
-        "tenant", "wellname", F.col("_order").alias("_porder"), F.col("entityid").alias("_pvalue")
-    )
-    resolver = history_resolver(_names_with_start(t.wellheader, inserted), id_patches)
-    production = prod.load_production(t, resolver=resolver)
-    built: dict[str, LoadResult] = {}
-
-    def config(kind: str) -> LoadResult:
-        if kind not in built:
-            built[kind] = cfg.load_esp(t, as_of) if kind == "esp" else cfg.load_gas_lift(t, as_of)
-        return built[kind]
+    new = hdr.new_well_rows(inserts.extra["candidates"], t.wellheader, as_of.date(), keep=["file_order"])
+    master = hdr.with_since(t.wellheader).unionByName(hdr.with_since(new, F.col("file_order")).drop("file_order"))
+    updates = hdr.load_header_update(t, master)
+    production = prod.load_production(t, resolver=history_resolver(t, master, updates.extra["patches"]))
+    esp, gas_lift = cfg.load_esp(t, as_of), cfg.load_gas_lift(t, as_of)
+    results = [inserts, updates, production, esp, gas_lift]
 
     def welltest() -> DataFrame:
-        windows = config("esp").extra["windows"].unionByName(config("gl").extra["windows"])
+        windows = esp.extra["windows"].unionByName(gas_lift.extra["windows"])
         return cfg.flag_interval(
             t.welltest, windows.groupBy("tenant", "well").agg(F.min("_start").alias("_start")), as_of
         )
 
-    tables = {
-        "wellheader": wellheader,
-        **{name: (lambda n=name: production.tables[n]) for name in production.tables},
-        "dbesp": lambda: config("esp").tables["dbesp"],
-        "dbgl": lambda: config("gl").tables["dbgl"],
-        "installrecordgl": lambda: config("gl").tables["installrecordgl"],
-        "welltest": welltest,
-    }
-
-    def results() -> list[LoadResult]:
-        return [inserts, production, config("esp"), config("gl")]
-
     return LoadResult(
         name="history",
-        tables=tables,
-        files=lambda: union_all([r.files.withColumn("load", F.lit(r.name)) for r in results()]),
-        issues=lambda: union_all([r.issues for r in results()]),
-        summary=lambda: union_all([r.summary for r in results()]),
-        extra={"production_stacked": lambda: production.extra["stacked"]},
+        tables={
+            "wellheader": lambda: updates.tables["wellheader"],
+            **{name: (lambda n=name: production.tables[n]) for name in production.tables},
+            "dbesp": lambda: esp.tables["dbesp"],
+            "dbgl": lambda: gas_lift.tables["dbgl"],
+            "installrecordgl": lambda: gas_lift.tables["installrecordgl"],
+            "welltest": welltest,
+        },
+        files=lambda: union_all([r.files.withColumn("load", F.lit(r.name)) for r in results]),
+        issues=lambda: union_all([r.issues for r in results]),
+        summary=lambda: union_all([r.summary for r in results]),
+        rejects=lambda: inserts.rejects,
+        extra={"stacked": lambda: production.extra["stacked"]},
+        split=prod.split_tables,
     )

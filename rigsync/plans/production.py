@@ -21,10 +21,11 @@ from rigsync.functions.text import TEMPLATE_MARKER, is_marker, strip_ws
 from rigsync.operators.labels import bounded_labels
 from rigsync.operators.lookup import resolve_ids
 from rigsync.operators.merge import upsert_by_keys
-from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, union_all
-from rigsync.plans.suite import Rule, blocking_files, rule_issues
+from rigsync.plans.common import ERROR, WARNING, LoadResult, file_status, issues, reportable, stage_errors, union_all
+from rigsync.plans.suite import Rule, blocking_files, mark_blocked, rule_issues, with_rule_issues
+from rigsync.session import written
 from rigsync.sources.tables import Tables
-from rigsync.sources.uploads import cached_upload_context, has_header
+from rigsync.sources.uploads import written_upload_context, has_header
 
 LOAD = "production"
 SHEET = "PRODUCCION"
@@ -81,7 +82,7 @@ def typed_rows(rows: DataFrame) -> DataFrame:
 
 def production_uploads(t: Tables) -> DataFrame:
     """Per-file facts of production uploads."""
-    return cached_upload_context(t).where(F.col("load_kind") == LOAD)
+    return written_upload_context(t).where(F.col("load_kind") == LOAD)
 
 
 def static_resolver(t: Tables):
@@ -136,11 +137,7 @@ def production_files(t: Tables, rows: DataFrame, ctx: DataFrame | None = None,
     ``blocked`` lists uploads with an error from user rules (stage 'rules').
     """
     ctx = ctx if ctx is not None else production_uploads(t)
-    facts = ctx.join(file_facts(rows), "upload_id", "left")
-    if blocked is not None:
-        facts = facts.join(blocked.withColumn("_blocked", F.lit(True)), "upload_id", "left")
-    else:
-        facts = facts.withColumn("_blocked", F.lit(False))
+    facts = mark_blocked(ctx.join(file_facts(rows), "upload_id", "left"), blocked)
     template_ok = has_header("wellname") & F.coalesce(is_marker("first_key"), F.lit(False))
     return file_status(
         facts,
@@ -151,7 +148,7 @@ def production_files(t: Tables, rows: DataFrame, ctx: DataFrame | None = None,
             ("template", template_ok),
             ("data", F.col("has_data")),
             ("columns", F.size(missing_required()) == 0),
-            ("rules", ~F.coalesce(F.col("_blocked"), F.lit(False))),
+            ("rules", ~F.col("blocked")),
             ("dates", F.col("has_dated")),
             ("lookup", F.col("has_resolved")),
         ],
@@ -228,24 +225,19 @@ def production_issues(t: Tables, files: DataFrame, counted: DataFrame) -> DataFr
     """Errors per failing stage and warnings for bad days, unknown wells and other origins."""
     f = files.select("upload_id", F.col("tenant_code").alias("tenant"), "reason", "failed_stage", "load_keys")
     errors = [
-        issues(f.where(F.col("failed_stage") == "admission"), LOAD, "admission", "file_admission", ERROR,
-               "file refused", sheet=SHEET, column=F.col("reason")),
-        issues(f.where(F.col("failed_stage") == "routing"), LOAD, "routing", "tenant_routing", ERROR,
-               "company is not a configured tenant", sheet=SHEET),
-        issues(f.where(F.col("failed_stage") == "read"), LOAD, "read", "check_not_empty", ERROR,
-               "sheet missing or empty", sheet=SHEET),
-        issues(f.where(F.col("failed_stage") == "template"), LOAD, "template", "check_template_row", ERROR,
-               "first keyed row is not the template marker", sheet=SHEET, column=F.lit("wellname")),
-        issues(f.where(F.col("failed_stage") == "data"), LOAD, "data", "check_not_empty", ERROR,
-               "no data rows after removing template rows", sheet=SHEET),
+        stage_errors(f, LOAD, SHEET, {
+            "admission": ("file_admission", "file refused", F.col("reason")),
+            "routing": ("tenant_routing", "company is not a configured tenant", None),
+            "read": ("check_not_empty", "sheet missing or empty", None),
+            "template": ("check_template_row", "first keyed row is not the template marker", F.lit("wellname")),
+            "data": ("check_not_empty", "no data rows after removing template rows", None),
+            "dates": ("check_not_empty", "no row has a readable day", F.lit("docdate")),
+            "lookup": ("check_not_empty", "no well of the file is in the well master", F.lit("wellname")),
+        }),
         issues(
             f.where(F.col("failed_stage") == "columns").select("upload_id", "tenant", F.explode(missing_required()).alias("c")),
             LOAD, "columns", "check_required_columns", ERROR, "required column missing", sheet=SHEET, column="c",
         ),
-        issues(f.where(F.col("failed_stage") == "dates"), LOAD, "dates", "check_not_empty", ERROR,
-               "no row has a readable day", sheet=SHEET, column=F.lit("docdate")),
-        issues(f.where(F.col("failed_stage") == "lookup"), LOAD, "lookup", "check_not_empty", ERROR,
-               "no well of the file is in the well master", sheet=SHEET, column=F.lit("wellname")),
     ]
     data = counted.where(~F.col("marker"))
     bad_dates = bounded_labels(
@@ -291,7 +283,7 @@ def other_origin_labels(rows: DataFrame) -> DataFrame:
 
 def production_summary(files: DataFrame, good: DataFrame) -> DataFrame:
     """Per file and destination: rows written after in-file deduplication, or why not."""
-    written = (
+    counts = (
         routed_entries(good)
         .select(F.col("_order.upload_id").alias("upload_id"), "table", F.struct("entityid", "docdate").alias("_k"))
         .groupBy("upload_id", "table")
@@ -301,7 +293,7 @@ def production_summary(files: DataFrame, good: DataFrame) -> DataFrame:
         "upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage",
         F.explode(F.array(*[F.lit(n) for n in (*ROUTES.values(), "docwellheadpressures")])).alias("table"),
     )
-    out = per_table.join(written, ["upload_id", "table"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    out = per_table.join(counts, ["upload_id", "table"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
     return out.select(
         F.lit(LOAD).alias("load"), "upload_id", "tenant", "table",
         F.when(~F.col("applied"), "rejected").when(F.col("rows") == 0, "skipped").otherwise("applied").alias("status"),
@@ -318,18 +310,17 @@ def load_production(t: Tables, rules: Sequence[Rule] = (), resolver=None) -> Loa
     files at stage 'rules'. ``resolver`` replaces the name-to-id lookup.
     """
     ctx = production_uploads(t)
-    rows = resolved_rows(t, ctx, resolver=resolver)
-    counted = resolved_rows(t, ctx, distinct_rows=True, resolver=resolver) if rules else None
-    custom = rule_issues(counted, rules, LOAD, SHEET) if rules else None
-    files = production_files(t, rows, ctx, blocking_files(custom)).cache()
+    # Typed and resolved once; the verdict, merge, issues and summary all read the result.
+    rows = written(resolved_rows(t, ctx, resolver=resolver))
+    counted = rows.dropDuplicates(["upload_id", "row_no"])
+    custom = rule_issues(counted, rules, LOAD, SHEET)
+    files = written(production_files(t, rows, ctx, blocking_files(custom)))
     applied = files.where(F.col("applied")).select("upload_id")
     good = usable(rows.join(applied, "upload_id", "left_semi"))
     stacked = merge_destinations(t, good)
 
     def found() -> DataFrame:
-        rows_once = counted if counted is not None else resolved_rows(t, ctx, distinct_rows=True, resolver=resolver)
-        out = production_issues(t, files, rows_once)
-        return out if custom is None else out.unionByName(reportable(custom, files))
+        return with_rule_issues(production_issues(t, files, counted), custom, files)
 
     return LoadResult(
         name=LOAD,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigsync.operators.labels import bounded_labels
-from rigsync.plans.common import ERROR, LoadResult, issues, union_all
+from rigsync.plans.common import ERROR, LoadResult, issues, reportable, union_all
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,11 @@ def rule_issues(rows: DataFrame, rules: Sequence[Rule], load: str, sheet: str) -
     return union_all(frames) if frames else None
 
 
+def with_rule_issues(found: DataFrame, rule_findings: DataFrame | None, files: DataFrame) -> DataFrame:
+    """A load's own issues together with what user rules report."""
+    return found if rule_findings is None else found.unionByName(reportable(rule_findings, files))
+
+
 def blocking_files(rule_findings: DataFrame | None) -> DataFrame | None:
     """Uploads with at least one error finding."""
     if rule_findings is None:
@@ -58,6 +63,14 @@ def blocking_files(rule_findings: DataFrame | None) -> DataFrame | None:
     return rule_findings.where(F.col("severity") == ERROR).select("upload_id").distinct()
 
 
+def mark_blocked(files: DataFrame, blocked: DataFrame | None) -> DataFrame:
+    """Files with ``blocked``: whether a user rule raised an error for them."""
+    if blocked is None:
+        return files.withColumn("blocked", F.lit(False))
+    return files.join(blocked.withColumn("blocked", F.lit(True)), "upload_id", "left").withColumn(
+        "blocked", F.coalesce("blocked", F.lit(False)))
+
+
 def verdicts(results: Sequence[LoadResult]) -> DataFrame:
     """Per load and file: applied or not, the failing stage, and its error and warning codes."""
     files = union_all([r.files.withColumn("load", F.lit(r.name)) for r in results])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: UTC instants, ANSI casts (we use try_* where a
 # value may be unreadable) and adaptive execution, which sizes joins at run time
@@ -39,3 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for durable outputs")
     return value.rstrip("/")
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write a frame once to a new folder under the shared folder and read it back.
+
+    Later uses neither compute it again nor hold it in executor memory, and a lost
+    executor loses nothing. Unlike a checkpoint, the files tell Spark their real size.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/working/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

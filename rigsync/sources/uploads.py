@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigsync.functions.text import drop_ws_and_underscores, strip_ws, tenant_code
+from rigsync.session import written
 
 # Largest accepted upload, in bytes (50 MiB).
 MAX_UPLOAD_BYTES = 52428800
@@ -105,13 +106,13 @@ def upload_context(uploads: DataFrame, wellheader: DataFrame) -> DataFrame:
     )
 
 
-def cached_upload_context(t) -> DataFrame:
-    """Upload facts for a ``Tables``, built once and cached.
+def written_upload_context(t) -> DataFrame:
+    """Upload facts for a ``Tables``, computed and written once.
 
     One row per received file: small next to the sheet rows, and read by every
-    stage of every load, so caching it keeps plans short and avoids rescans.
+    stage of every load, so writing it keeps plans short and avoids rescans.
     """
-    return t.memo("upload_context", lambda: upload_context(t.uploads, t.wellheader).cache())
+    return t.memo("upload_context", lambda: written(upload_context(t.uploads, t.wellheader)))
 
 
 def has_header(name: str) -> Column:

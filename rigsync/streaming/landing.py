@@ -26,9 +26,7 @@ def apply_landed(spark: SparkSession, tables: Tables, root: str, schema, as_of:
     stage_batch(spark, batch, root, batch_id)
     landed = staged_rows(spark, root, schema).dropDuplicates(["upload_id"])
     result = history.replay(tables.with_tables(uploads=landed), as_of)
-    outputs = {name: result.tables[name] for name in result.tables}
-    outputs["summary"] = result.summary
-    publish(spark, outputs, f"{root}/published", f"batch-{batch_id:012d}")
+    publish(spark, result.outputs(), f"{root}/published", f"batch-{batch_id:012d}")
 
 
 def run_landing_ingest(spark: SparkSession, landing: str, tables: Tables, root: str, as_of: dt.datetime) -> DataFrame:

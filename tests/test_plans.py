@@ -5,7 +5,7 @@ import os
 from rigsync.jobs.production import upsert_by_keys
 from rigsync.plans.configuration import load_esp
 from rigsync.plans.headers import load_header_insert
-from rigsync.plans.production import load_production
+from rigsync.plans.production import resolved_rows
 from rigsync.settings import as_of
 from rigsync.sources.tables import Tables
 
@@ -31,6 +31,6 @@ def test_loads_stay_in_the_jvm_without_cartesian_products(spark, data_dir):
 
 def test_production_scan_reads_only_needed_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    text = plan_text(load_production(Tables(spark, folder)).extra["stacked"])
+    text = plan_text(resolved_rows(Tables(spark, folder)))
     scans = [line for line in text.splitlines() if "production_rows.parquet" in line]
     assert scans and all("comments" not in line for line in scans)
