@@ -5,7 +5,7 @@ import os
 from rigsync.jobs.production import upsert_by_keys
 from rigsync.plans.configuration import load_esp
 from rigsync.plans.headers import load_header_insert
-from rigsync.plans.production import resolved_rows
+from rigsync.plans.production import load_production, resolved_rows
 from rigsync.settings import as_of
 from rigsync.sources.tables import Tables
 
@@ -19,6 +19,7 @@ def test_loads_stay_in_the_jvm_without_cartesian_products(spark, data_dir):
     t, now = Tables(spark, folder), as_of(spark)
     plans = {
         "production": load_production(t).extra["stacked"],
+        "typed rows": resolved_rows(t),
         "upsert": upsert_by_keys(spark, folder),
         "esp": load_esp(t, now).tables["dbesp"],
         "header_insert": load_header_insert(t, now.date()).tables["wellheader"],
