@@ -21,9 +21,14 @@ BASE_KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 )
+_KEY_END = "-----END [A-Z ]*PRIVATE KEY-----"
+_BREAK = r"(?:\s|\\[nr])"  # line breaks also stand escaped, in quoted keys
+# All up to the END line; where that is missing, header lines, long runs of key characters and a shorter last line.
+_KEY_BODY = (rf"[^-]*+(?:-(?!----)[^-]*+)*+(?={_KEY_END})"
+             rf"|(?:{_BREAK}*+[A-Za-z-]+:\x20[^\n]*+)*+(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}++[A-Za-z0-9+/]++={{0,2}}+(?=\s*+(?:\n|\z)))?+|")
 # Published token formats: private keys, code hosting, chat, web tokens and bearer headers.
 MORE_KINDS = (
-    ("private", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("private", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----({_KEY_BODY})(?:{_KEY_END})?", 1, 0),
     ("hosting", r"gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,}", 0, 1),
     ("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 1),
     ("web", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 1),
@@ -38,12 +43,14 @@ def spans_of(text: Column, number: int) -> Column:
     The text between the matches and the matches themselves are two lists that interleave,
     so the places are running sums of their lengths.
     """
-    _, pattern, group, least = KINDS[number]
+    name, pattern, group, least = KINDS[number]
     if pattern.endswith("+") and pattern.count("[") == 1:
         # A run of one class: asking for the least length skips short runs and finds the same long ones.
         pattern = f"{pattern[:-1]}{{{least - (4 if pattern.startswith('AKIA') else 0)},}}"
     regex = F.lit(pattern)
     value = lambda found: found if group == 0 else F.regexp_extract(found, pattern, group)
+    # The same key counts as one however its lines are broken.
+    held = lambda found: F.regexp_replace(value(found), _BREAK, "") if name == "private" else value(found)
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
     walk = F.reduce(
         F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regex, 0).alias("found")),
@@ -53,7 +60,7 @@ def spans_of(text: Column, number: int) -> Column:
             F.when(F.length(value(x["found"])) >= least, F.concat(done["spans"], F.array(F.struct(
                 (done["at"] + F.length(x["gap"])).alias("start"), F.lit(number).alias("kind"),
                 (done["at"] + F.length(x["gap"]) + F.length(x["found"])).alias("end"),
-                value(x["found"]).alias("value"))))).otherwise(done["spans"]).alias("spans")),
+                held(x["found"]).alias("value"))))).otherwise(done["spans"]).alias("spans")),
         lambda done: done["spans"])
     return F.when(F.regexp_like(text, regex), walk).otherwise(none)
 
