@@ -50,11 +50,11 @@ REWRITE = re.compile(
     rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\sat\s(?={_LABEL}(?:(?:\sdot\s|{_OPEN}(?:dot|\.){_CLOSE}){_LABEL})*"
     rf"(?:\sdot\s|{_OPEN}(?:dot|\.){_CLOSE}){_ENDS}\b))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|\sdot\s)"
-    rf"|(?P<digits>\b{_WORD}(?:[\s-]{_WORD}){{6,}}\b)"
+    rf"|(?P<digits>\b{_WORD}(?:[\s-]{_WORD})*\b)"
     rf"|(?P<unseen>[{UNSEEN}]+)"
     rf"|(?P<alike>(?-i:[{re.escape(''.join(LOOK_ALIKES))}]))", re.IGNORECASE)
 # What a lower-cased text must hold before it is worth rewriting.
-DISGUISE = re.compile(rf"[\[({{<]\s?(?:at|dot|@|\.)\s?[\])}}>]|{_WORD}[\s-]{_WORD}[\s-]{_WORD}[\s-]{_WORD}")
+DISGUISE = re.compile(rf"[\[({{<]\s?(?:at|dot|@|\.)\s?[\])}}>]|{_WORD}[\s().-]{{1,3}}(?:{_WORD}|[0-9])|[0-9][\s().-]{{1,3}}{_WORD}")
 ODD_LETTER = re.compile(f"[{UNSEEN}{re.escape(''.join(LOOK_ALIKES))}]")
 
 
