@@ -43,11 +43,24 @@ SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five
 _WORD = "(?:" + "|".join(SPELLED) + ")"
 _LABEL = r"[A-Za-z0-9-]+"
 _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
-# Ends of domains that make "a at b dot c" an address rather than prose.
-_ENDS = "(?:com|org|net|edu|gov|info|io|co|uk|eu|de|fr|es|it|nl|ch|at|ca|au|br|ar|mx|jp|cn|in)"
+# Ends of domains that make "a at b dot c" an address rather than prose: country codes and common generic ones.
+_COUNTRIES = (
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg "
+    "ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi "
+    "gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw "
+    "ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng "
+    "ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn "
+    "so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws "
+    "ye yt za zm zw")
+_GENERIC = ("com org net edu gov mil int info biz name pro mobi jobs museum travel coop aero cat tel asia app dev page blog shop "
+            "store online site website tech cloud xyz top club live news media email agency digital solutions network group team")
+_ENDS = "(?:" + "|".join(f"{_COUNTRIES} {_GENERIC}".split()) + ")"
+# "look at the dot is ..." is prose: a word that only leads a noun, and an end that is also a common word.
+_PROSE = (r"(?:the|an?|this|that|each|every|any|my|your|his|her|its|our|their)\sdot\s"
+          r"(?:is|to|so|no|my|me|us|am|as|be|by|do|name|page|top|live|news|group|team|online|site|store|shop)\b")
 # One alternative per rewriting; a bare "at" counts only before a domain with spelled dots.
 REWRITE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\sat\s(?={_LABEL}(?:(?:\sdot\s|{_OPEN}(?:dot|\.){_CLOSE}){_LABEL})*"
+    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\sat\s(?!{_PROSE})(?={_LABEL}(?:(?:\sdot\s|{_OPEN}(?:dot|\.){_CLOSE}){_LABEL})*"
     rf"(?:\sdot\s|{_OPEN}(?:dot|\.){_CLOSE}){_ENDS}\b))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|\sdot\s)"
     rf"|(?P<digits>\b{_WORD}(?:[\s-]{_WORD})*\b)"
