@@ -41,4 +41,7 @@ def components(links: DataFrame) -> DataFrame:
 def _settle(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """The edges written to the checkpoint folder, and a checksum of the set."""
     edges = edges.checkpoint()
+    # A checkpoint keeps the estimated size, which each join squares; without it, planning stays short.
+    spark = edges.sparkSession
+    edges = DataFrame(spark._jsparkSession.createDataFrame(edges._jdf.toJavaRDD(), edges._jdf.schema()), spark)
     return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first())
