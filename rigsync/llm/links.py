@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """node and component: each linked id with the smallest id it can reach.
 
     ``links`` has two id columns, in any order and with repeats; rows with a null and links
@@ -17,12 +19,13 @@ def components(links: DataFrame) -> DataFrame:
     above it, then those below), which turns each component into a star in a number of
     steps that grows with the logarithm of its width. Minima are combined before each
     shuffle and steps are cut with checkpoints, so neither a very connected id nor a lost
-    executor hurts.
+    executor hurts. ``keep`` writes the edges of a step and reads them back, instead of a
+    checkpoint.
     """
     a, b = links.columns
     edges = (links.where(F.col(a) != F.col(b))
              .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct())
-    edges, seen = _settle(edges)
+    edges, seen = _settle(edges, keep)
     while True:
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = both.groupBy("node").agg(F.min("component").alias("least")).select(F.struct("node").alias("of"), F.least("node", "least").alias("least"))
@@ -32,16 +35,20 @@ def components(links: DataFrame) -> DataFrame:
         joined = above.join(least, F.struct("node") == F.col("of"))
         below = joined.select("node", F.col("least").alias("component")).unionByName(
             joined.where("component > least").select(F.col("component").alias("node"), F.col("least").alias("component"))).distinct()
-        edges, now = _settle(below)
+        edges, now = _settle(below, keep)
         if now == seen:
             return edges
         seen = now
 
 
-def _settle(edges: DataFrame) -> tuple[DataFrame, tuple]:
-    """The edges written to the checkpoint folder, and a checksum of the set."""
+def _settle(edges: DataFrame, keep: Callable[[DataFrame], DataFrame] | None) -> tuple[DataFrame, tuple]:
+    """The edges written to the shared folder, and a checksum of the set."""
+    edges = (keep or _checkpointed)(edges)
+    return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first())
+
+
+def _checkpointed(edges: DataFrame) -> DataFrame:
     edges = edges.checkpoint()
     # A checkpoint keeps the estimated size, which each join squares; without it, planning stays short.
     spark = edges.sparkSession
-    edges = DataFrame(spark._jsparkSession.createDataFrame(edges._jdf.toJavaRDD(), edges._jdf.schema()), spark)
-    return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first())
+    return DataFrame(spark._jsparkSession.createDataFrame(edges._jdf.toJavaRDD(), edges._jdf.schema()), spark)

@@ -75,13 +75,17 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), offset
 
 
-def word_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
-    """Hash every word of a text column, chunk by chunk in row order."""
+def word_chunks(column: pa.Array | pa.ChunkedArray, fold: np.ndarray | None = None) -> Iterator[Words]:
+    """Hash every word of a text column, chunk by chunk in row order.
+
+    ``fold`` names the byte that each of the 256 bytes is read as, for example to lower case.
+    """
     data, offset = text_buffer(column)
     first, rows = 0, len(offset) - 1
     while first < rows:
         last = max(first + 1, int(np.searchsorted(offset, offset[first] + CHUNK_BYTES, side="right")) - 1)
-        yield _hash_words(data[offset[first]:offset[last]], offset[first:last + 1] - offset[first], first, last)
+        part = data[offset[first]:offset[last]]
+        yield _hash_words(part if fold is None else fold[part], offset[first:last + 1] - offset[first], first, last)
         first = last
 
 
