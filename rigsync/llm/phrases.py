@@ -3,15 +3,15 @@
 Words are cut into shards. Each shard gets an index over the Burrows-Wheeler transforms of
 its text and of the reversed text, so a phrase is a pair of intervals and can grow by one
 word on either side, with the number of its occurrences, without a search. Counts are then
-summed across shards. Most phrases are rare, so shards first agree on the words and word
-pairs that are frequent in the whole corpus, and only phrases made of those are spelled out.
+summed across shards by short codes: first those of words and word pairs, then those of
+longer phrases in which every pair is frequent. One shard spells each phrase that stays.
 """
 
 from __future__ import annotations
 
 import hashlib
 import secrets
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +26,27 @@ LONGEST = 4  # words in a phrase
 LEAST_COUNT = 30
 TOP = 2000
 SHARD_WORDS = 1 << 20
-PART_WORDS = 1 << 20  # words of the corpus for each part of the codes that is summed by itself
+PART_WORDS = 1 << 20  # words of the corpus for each part of the codes, which is summed by itself
 
 # Letters A to Z are read as a to z, and marks that end a piece as a line feed.
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
 FOLD[list(b".,;:!?\n\v\f\r")] = 10
 
-SHARD = "shard long, text binary, words string, word_lang binary, langs array<string>, lang_words array<long>"
+SHARD = "shard long, size long, text binary, words string, word_lang binary, langs array<string>, lang_words array<long>"
 
 
 def _lang_code(lang: str) -> np.uint64:
     return np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
 
 
-def _planes(text: np.ndarray) -> bytes:
-    """32-bit numbers with their first bytes together, then their second ones and so on, which packs well."""
-    return np.ascontiguousarray(text.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def _planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers together, then their second ones and so on, which packs well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _shard(held: list[tuple[Words, np.ndarray, np.ndarray]], langs: list[str]) -> dict:
@@ -54,14 +54,16 @@ def _shard(held: list[tuple[Words, np.ndarray, np.ndarray]], langs: list[str]) -
     code = np.concatenate([mix(w.code + lang_code) for w, lang_code, _ in held])
     lang = np.concatenate([of for _, _, of in held])
     ends = np.concatenate([_piece_ends(w) for w, _, _ in held])
-    _, first, number = np.unique(code, return_index=True, return_inverse=True)
+    _, first, number, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+    common = np.argsort(-count, kind="stable")  # small numbers for common words
+    first, number = first[common], np.argsort(common)[number]
     place = np.arange(len(code)) + np.cumsum(ends) - ends
     text = np.full(len(code) + int(ends.sum()), len(first))
     text[place] = number
     chunk = np.searchsorted(np.cumsum([len(w.code) for w, _, _ in held]), first, side="right")
     start = np.concatenate([[0], np.cumsum([len(w.code) for w, _, _ in held])])
     words = [held[c][0].bytes_of(i) for c, i in zip(chunk.tolist(), (first - start[chunk]).tolist(), strict=True)]
-    return {"shard": secrets.randbits(63), "text": _planes(text), "words": b" ".join(words).decode(),
+    return {"shard": secrets.randbits(63), "text": pa.compress(_planes(text.astype(np.uint32)), "zstd", asbytes=True), "size": len(text), "words": b" ".join(words).decode(),
             "word_lang": lang[first].astype("<i4").tobytes(), "langs": langs, "lang_words": np.bincount(lang, minlength=len(langs)).tolist()}
 
 
@@ -77,7 +79,7 @@ def _piece_ends(words: Words) -> np.ndarray:
 
 def _shards(texts: DataFrame, size: int) -> DataFrame:
     """lang, text -> shards of about ``size`` words, whole texts each."""
-    schema = pa.schema([("shard", pa.int64()), ("text", pa.binary()), ("words", pa.string()), ("word_lang", pa.binary()),
+    schema = pa.schema([("shard", pa.int64()), ("size", pa.int64()), ("text", pa.binary()), ("words", pa.string()), ("word_lang", pa.binary()),
                         ("langs", pa.list_(pa.string())), ("lang_words", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,21 +157,63 @@ def select(phrases: tuple, keep: np.ndarray) -> tuple:
     return tuple(x[keep] for x in phrases)
 
 
-class _Codes:
-    """Codes of a shard's words and word pairs, dealt out to parts, in an order that is the same at every call."""
-
-    def __init__(self, index: PhraseIndex, words: str, word_lang: bytes, langs: list[str], parts: int) -> None:
-        lang = np.frombuffer(word_lang, "<i4")
-        code = np.concatenate([w.code for w in word_chunks(pa.array([words]))])
-        code = mix(code + np.array([_lang_code(x) for x in langs], np.uint64)[lang])
-        self.single = index.single()
-        self.pairs = index.grow(self.single, leftwards=False)
-        pair = mix(code[self.pairs[0][:, 0]] * np.uint64(3) + code[self.pairs[0][:, 1]])
-        code = np.concatenate([code, pair])
-        part = ((code >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        self.order = np.argsort(part, kind="stable")
-        self.code, self.count = code.astype(np.uint32)[self.order], np.concatenate([self.single[3], self.pairs[3]])[self.order]
-        self.cuts = np.searchsorted(part[self.order], np.arange(parts + 1, dtype=np.uint64))
+class _Shard:
+    """The phrases of one shard and their codes, in an order that is the same at every call."""
+
+    def __init__(self, row: dict) -> None:
+        text = pa.decompress(row["text"], 4 * row["size"], "zstd", asbytes=True)
+        self.index = PhraseIndex(_from_planes(text, np.uint32).astype(np.int64))
+        self.words, self.langs = row["words"], row["langs"]
+        self.lang = np.frombuffer(row["word_lang"], "<i4")
+        code = np.concatenate([w.code for w in word_chunks(pa.array([row["words"]]))])
+        self.code = mix(code + np.array([_lang_code(x) for x in self.langs], np.uint64)[self.lang])
+        single = self.index.single()
+        self.short = [single, self.index.grow(single, leftwards=False)]
+
+    def long(self, often: np.ndarray) -> list[tuple]:
+        """Phrases of three and four words whose pairs are all frequent; ``often`` says which words and pairs are."""
+        pairs = select(self.short[1], often[self.index.end:])
+        known = np.append(np.sort(pairs[0][:, 0] << 32 | pairs[0][:, 1]), -1)
+
+        def frequent(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return known[np.searchsorted(known[:-1], a << 32 | b)] == a << 32 | b
+
+        triples = self.index.grow(pairs, leftwards=False)
+        triples = select(triples, frequent(triples[0][:, 1], triples[0][:, 2]))
+        fours = self.index.grow(triples, leftwards=True)
+        return [triples, select(fours, frequent(fours[0][:, 0], fours[0][:, 1]))]
+
+    def dealt(self, phrases: list[tuple], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Codes of the phrases, their order, and where each part of the codes begins in it."""
+        codes = []
+        for words, *_ in phrases:
+            code = self.code[words[:, 0]]
+            for column in words.T[1:]:
+                code = mix(code * np.uint64(3) + self.code[column])
+            codes.append(code)
+        code = np.concatenate(codes)
+        order = np.argsort(code)
+        return code, order, np.append(np.searchsorted(code[order], np.arange(parts, dtype=np.uint64) * np.uint64(2**64 // parts)), len(code))
+
+    def told(self, phrases: list[tuple], parts: int, answers: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+        """Which phrases are frequent in the corpus, and the corpus count of those that this shard spells (else 0)."""
+        _, order, cuts = self.dealt(phrases, parts)
+        often, total = np.zeros(len(order), bool), np.zeros(len(order), np.int64)
+        for answer in answers or []:
+            at = order[cuts[answer["part"]]:cuts[answer["part"] + 1]]
+            often[at], own = (np.unpackbits(np.frombuffer(answer[x], np.uint8), count=len(at)).astype(bool) for x in ("often", "own"))
+            total[at[own]] = np.frombuffer(answer["totals"], "<i8")
+        return often, total
+
+    def spell(self, phrases: list[tuple], total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        words = pa.array(self.words.split(" "), pa.string())
+        langs = pa.array(self.langs, pa.string()).take(pa.array(self.lang))
+        for found in phrases:
+            of, total = total[:len(found[0])], total[len(found[0]):]
+            spelled = [words.take(pa.array(column)) for column in found[0][of > 0].T]
+            yield pa.RecordBatch.from_arrays([
+                langs.take(pa.array(found[0][of > 0, 0])), pc.binary_join_element_wise(*spelled, " ") if len(spelled) > 1 else spelled[0],
+                pa.array(of[of > 0])], names=["lang", "phrase", "n"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -178,84 +222,73 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _frequent(shards: DataFrame, parts: int, least: int) -> DataFrame:
-    """shard and flags: for each part, which of the shard's words and word pairs may be frequent in the corpus.
+def _sum_up(shards: DataFrame, phrases: Callable[[_Shard, dict], list[tuple]], parts: int, least: int) -> DataFrame:
+    """shard and answers: for each part of the codes, which of the shard's phrases are frequent in the corpus.
 
-    Codes are short, so a rare pair can pass for a frequent one, but never the other way round.
+    The shard that spells a phrase also gets its count.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            codes = _Codes(PhraseIndex(_from_planes(row["text"])), row["words"], row["word_lang"], row["langs"], parts)
-            used = np.flatnonzero(np.diff(codes.cuts)).tolist()
-            spans = [slice(codes.cuts[p], codes.cuts[p + 1]) for p in used]
-            count = np.minimum(codes.count, 255).astype(np.uint8)
+            shard = _Shard(row)
+            found = phrases(shard, row)
+            code, order, cuts = shard.dealt(found, parts)
+            code, count = code[order], np.concatenate([f[3] for f in found])[order].astype(np.uint32)
+            used = np.flatnonzero(np.diff(cuts)).tolist()
+            spans = [slice(cuts[p], cuts[p + 1]) for p in used]
             yield pa.RecordBatch.from_arrays([
                 pa.array(used, pa.int64()), pa.array([row["shard"]] * len(used), pa.int64()),
-                pa.array([codes.code[s].tobytes() for s in spans], pa.binary()), pa.array([count[s].tobytes() for s in spans], pa.binary())],
+                pa.array([_planes(code[s]) for s in spans], pa.binary()), pa.array([_planes(count[s]) for s in spans], pa.binary())],
                 names=["part", "shard", "codes", "counts"])
 
     def judge(table: pa.Table) -> pa.Table:
-        code = np.frombuffer(b"".join(table["codes"].to_pylist()), np.uint32)
-        count = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8)
+        codes = [_from_planes(c, np.uint64) for c in table["codes"].to_pylist()]
+        code = np.concatenate(codes)
         order = np.argsort(code)
-        first = np.flatnonzero(np.diff(code[order].astype(np.int64), prepend=-1))
-        total = np.add.reduceat(count[order].astype(np.int64), first)
+        first = np.flatnonzero(np.concatenate([[True], np.diff(code[order]) != 0]))
+        size = np.diff(np.append(first, len(code)))
+        total = np.add.reduceat(np.concatenate([_from_planes(c, np.uint32) for c in table["counts"].to_pylist()])[order].astype(np.int64), first)
         often = np.empty(len(code), bool)
-        often[order] = np.repeat(total >= least, np.diff(np.append(first, len(code))))
-        ends = np.cumsum([len(c) for c in table["counts"].to_pylist()]).tolist()
-        flags = [np.packbits(often[a:b]).tobytes() for a, b in zip([0, *ends], ends, strict=False)]
-        return pa.table({"shard": table["shard"], "part": table["part"], "flags": pa.array(flags, pa.binary())})
+        often[order] = np.repeat(total >= least, size)
+        own = np.zeros(len(code), np.int64)
+        speller = order[first + (code[order[first]] % size.astype(np.uint64)).astype(np.int64)]
+        own[speller[total >= least]] = total[total >= least]
+        ends = np.cumsum([len(c) for c in codes])[:-1]
+        pack = lambda flags: pa.array([np.packbits(f).tobytes() for f in np.split(flags, ends)], pa.binary())
+        return pa.table({"shard": table["shard"], "part": table["part"], "often": pack(often), "own": pack(own > 0),
+                         "totals": pa.array([t[t > 0].tobytes() for t in np.split(own, ends)], pa.binary())})
 
-    if not 0 < least <= 255:
-        raise ValueError("a phrase must be asked to occur 1 to 255 times")
-    dealt = shards.select("shard", "text", "words", "word_lang", "langs").mapInArrow(deal, "part long, shard long, codes binary, counts binary")
-    return (dealt.groupBy("part").applyInArrow(judge, "shard long, part long, flags binary")
-            .groupBy("shard").agg(F.collect_list(F.struct("part", "flags")).alias("flags")))
+    return (shards.mapInArrow(deal, "part long, shard long, codes binary, counts binary")
+            .groupBy("part").applyInArrow(judge, "shard long, part long, often binary, own binary, totals binary")
+            .groupBy("shard").agg(F.collect_list(F.struct("part", "often", "own", "totals")).alias("answers")))
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame]:
-    """(phrases, totals): lang, phrase and n of all phrases of up to 4 words that occur ``least`` times, and lang and n of all words."""
-    spark = docs.sparkSession
-    bound_batches(spark)
+    """(phrases, totals): lang, phrase and n of all phrases of up to 4 words that occur ``least`` times, and lang and n of all words.
+
+    Phrases are told apart by 64-bit codes.
+    """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     shards = written(_shards(texts, shard_words))
     totals = shards.select(F.explode(F.arrays_zip("langs", "lang_words")).alias("x")).groupBy(F.col("x.langs").alias("lang")).agg(
         F.sum("x.lang_words").alias("n")).where("n > 0")
-    size = shards.select(F.sum(F.aggregate("lang_words", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    parts = size // PART_WORDS + 1
+    parts = (shards.agg(F.sum("size")).first()[0] or 0) // PART_WORDS + 1
+    shards = shards.drop("lang_words")
+
+    def long(shard: _Shard, row: dict) -> list[tuple]:
+        return shard.long(shard.told(shard.short, parts, row["short"])[0])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            index = PhraseIndex(_from_planes(row["text"]))
-            codes = _Codes(index, row["words"], row["word_lang"], row["langs"], parts)
-            often = np.zeros(len(codes.code), bool)
-            for flags in row["flags"]:
-                a, b = codes.cuts[flags["part"]], codes.cuts[flags["part"] + 1]
-                often[codes.order[a:b]] = np.unpackbits(np.frombuffer(flags["flags"], np.uint8), count=b - a)
-            single = select(codes.single, often[:index.end])
-            pairs = select(codes.pairs, often[index.end:])
-            known = np.sort(pairs[0][:, 0] << 32 | pairs[0][:, 1])
-
-            def frequent(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-                key = a << 32 | b
-                return known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key if len(known) else np.zeros(len(key), bool)
-
-            triples = index.grow(pairs, leftwards=False)
-            triples = select(triples, frequent(triples[0][:, 1], triples[0][:, 2]))
-            fours = index.grow(triples, leftwards=True)
-            fours = select(fours, frequent(fours[0][:, 0], fours[0][:, 1]))
-            words = pa.array(row["words"].split(" "), pa.string())
-            langs = pa.array(row["langs"], pa.string()).take(pa.array(np.frombuffer(row["word_lang"], "<i4")))
-            for found in (single, pairs, triples, fours):
-                parts_of = [words.take(pa.array(column)) for column in found[0].T]
-                yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(found[0][:, 0])), pc.binary_join_element_wise(*parts_of, " ") if len(parts_of) > 1 else parts_of[0], pa.array(found[3], pa.int64())],
-                    names=["lang", "phrase", "n"])
-
-    flags = _frequent(shards, parts, least)
-    spelled = shards.drop("lang_words").join(flags, "shard").select("text", "words", "word_lang", "langs", "flags").mapInArrow(
-        spell, "lang string, phrase string, n long")
-    return spelled.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), totals
+            shard = _Shard(row)
+            often, total = shard.told(shard.short, parts, row["short"])
+            yield from shard.spell(shard.short, total)
+            found = shard.long(often)
+            yield from shard.spell(found, shard.told(found, parts, row["long"])[1])
+
+    short = written(_sum_up(shards, lambda shard, row: shard.short, parts, least).withColumnRenamed("answers", "short"))
+    more = _sum_up(shards.join(short, "shard"), long, parts, least).withColumnRenamed("answers", "long")
+    return shards.join(short.join(more, "shard", "left"), "shard").mapInArrow(spell, "lang string, phrase string, n long"), totals
 
 
 def _joined(words: Column, start: Column, size: Column) -> Column:
