@@ -193,7 +193,7 @@ class _Shard:
             codes.append(code)
         code = np.concatenate(codes)
         order = np.argsort(code)
-        return code, order, np.append(np.searchsorted(code[order], np.arange(parts, dtype=np.uint64) * np.uint64(2**64 // parts)), len(code))
+        return code, order, np.append(np.searchsorted(code[order], np.arange(parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)), len(code))
 
     def told(self, phrases: list[tuple], parts: int, answers: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
         """Which phrases are frequent in the corpus, and the corpus count of those that this shard spells (else 0)."""

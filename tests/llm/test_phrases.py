@@ -42,7 +42,7 @@ def plain(rows, least, top):
 
 @pytest.mark.parametrize("shard_words", [150, 1 << 20])
 def test_phrases_match_a_plain_count(spark, monkeypatch, shard_words):
-    monkeypatch.setattr(phrases, "PART_WORDS", 700)
+    monkeypatch.setattr(phrases, "PART_WORDS", 5 * shard_words)
     dice = random.Random(3)
     vocabulary = ["Über", "the", "THE", "of", "a", "new", "york", "city", "x-1", "🙂", " ", "end"]
     fixed = ["new york city hall", "New York", "of the", "a a a a a"]
