@@ -73,17 +73,15 @@ def fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 
     Rules meet places by host, so a long list of rules costs a join and not a search.
     """
-    by_host = rules.groupBy(F.lower("host").alias("host")).agg(F.collect_list(F.struct("path", "verdict")).alias("rules"))
-    labels = rules.select(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
+    labels = rules.select(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     parts = F.slice(F.split("host", r"\."), -F.least(F.size(F.split("host", r"\.")), F.lit(labels)), labels)
     ends = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, n, labels), "."))
-    met = places.where((F.col("host") != "") & F.lit(labels > 0)).distinct().select(
-        F.struct("host", "path").alias("place"), F.explode(ends if labels else F.array("host")).alias("end"))
-    fits = met.join(by_host.select(F.struct("host").alias("of"), "rules"), F.struct("end") == F.col("of")).select(
-        "place", F.array_max(F.transform(F.filter("rules", lambda r: F.startswith(F.col("place.path"), r["path"])), lambda r: F.struct(
-            (F.length("end") + F.length(r["path"])).alias("length"), (r["verdict"] == "allow").alias("allows"),
-            F.concat("end", r["path"]).alias("rule"), r["verdict"].alias("verdict")))).alias("best"))
-    return fits.where("best is not null").groupBy("place").agg(F.max("best").alias("best")).select("place", "best.rule", "best.verdict")
+    met = places.where("host != ''").select(F.struct("host", "path").alias("place"), F.explode(ends).alias("end"))
+    rule = rules.select(F.struct(F.lower("host")).alias("of"), F.col("path").alias("begin"), "verdict")
+    fits = met.join(rule, (F.struct("end") == F.col("of")) & F.startswith(F.col("place.path"), F.col("begin")))
+    best = F.struct((F.length("end") + F.length("begin")).alias("length"), (F.col("verdict") == "allow").alias("allows"),
+                    F.concat("end", "begin").alias("rule"), "verdict")
+    return fits.groupBy("place").agg(F.max(best).alias("best")).select("place", "best.rule", "best.verdict")
 
 
 def judge_addresses(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -104,16 +102,16 @@ def judge_addresses(pages: DataFrame, rules: DataFrame, redirects: DataFrame | N
     if redirects is not None:
         links = links.unionByName(redirects.select("source", "target").dropna())
     address = lambda url: [_key(F.col(url)).alias("key"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")]
-    rules = rules.select("host", "path", "verdict")
+    ends = links.select(F.explode(F.array("source", "target")).alias("url")).select(*address("url"))
+    seen = seen.select("page_id", *address("url"))
+    judged = written(fitting_rules(seen.select("host", "path").union(ends.select("host", "path")), rules.select("host", "path", "verdict")))
     groups = components(links.select(_key(F.col("source")).alias("source"), _key(F.col("target")).alias("target")), written)
-    members = groups.select("node", "component").union(groups.select("component", "component").distinct())
-    linked = links.select(*address("source")).union(links.select(*address("target"))).distinct()
-    barred = linked.join(fitting_rules(linked.select("host", "path"), rules).where("verdict = 'block'").select("place"), F.struct("host", "path") == F.col("place"))
-    blocked = members.join(barred.select("key"), F.col("node") == F.col("key")).select(F.struct("component").alias("blocked")).distinct()
-    aliases = members.join(blocked, F.struct("component") == F.col("blocked"), "left_semi").select(F.struct("node").alias("alias"))
-    judged = fitting_rules(seen.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")), rules)
-    return (seen.select("page_id", *address("url")).join(judged.withColumnRenamed("verdict", "ruled"), F.struct("host", "path") == F.col("place"), "left")
-            .join(aliases, F.struct("key") == F.col("alias"), "left")
+    group = F.coalesce("component", "key").alias("group")
+    barred = ends.join(judged.where("verdict = 'block'").select("place"), F.struct("host", "path") == F.col("place"), "left_semi").select("key").distinct()
+    blocked = barred.join(groups, F.col("key") == F.col("node"), "left").select(F.struct(group).alias("blocked")).distinct()
+    return (seen.join(judged.withColumnRenamed("verdict", "ruled"), F.struct("host", "path") == F.col("place"), "left")
+            .join(groups.select(F.struct("node").alias("of"), "component"), F.struct("key") == F.col("of"), "left")
+            .join(blocked, F.struct(group) == F.col("blocked"), "left")
             .select("page_id", "host", "path", "rule",
-                    F.coalesce("ruled", F.when(F.col("alias").isNotNull(), "block"), F.lit("allow")).alias("verdict"),
-                    F.when(F.col("ruled").isNotNull(), "rule").when(F.col("alias").isNotNull(), "alias").otherwise("default").alias("reason")))
+                    F.coalesce("ruled", F.when(F.col("blocked").isNotNull(), "block"), F.lit("allow")).alias("verdict"),
+                    F.when(F.col("ruled").isNotNull(), "rule").when(F.col("blocked").isNotNull(), "alias").otherwise("default").alias("reason")))
