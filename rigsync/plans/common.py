@@ -169,6 +169,12 @@ class LoadResult:
         self._parts = LazyFrames({"files": files, "issues": issues, "summary": summary,
                                   **({"rejects": rejects} if rejects is not None else {})})
 
+    def reporting(self, more: Callable[[], DataFrame]) -> LoadResult:
+        """The same load with further issues."""
+        own = self._parts
+        self._parts = LazyFrames({**{name: (lambda n=name: own[n]) for name in own}, "issues": lambda: own["issues"].unionByName(more())})
+        return self
+
     def outputs(self) -> dict[str, DataFrame]:
         """Every frame to publish, by name. Tables that share one stacked result are cut from a single computation."""
         cut = self.split(written(self.extra["stacked"])) if "stacked" in self.extra and self.split else {}

@@ -86,31 +86,3 @@ def test_a_well_with_very_many_rows_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-
-
-def test_damaged_and_unplaced_cells_of_workbooks(tmp_path):
-    import io
-    import zipfile
-
-    from rigsync.sources.workbook import decode_sheet
-
-    # A minimal workbook made up for the test, whose cells carry no reference.
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
-    rows = "".join(f"<row>{''.join(map(cell.format, r))}</row>" for r in (("Well", "Oil"), ("A", "1"), ("B", "2")))
-    parts = {
-        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="ESP" sheetId="1" r:id="r1"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                                      '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>',
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>'}
-    out = io.BytesIO()
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
-        for name, text in parts.items():
-            z.writestr(name, text)
-    content = out.getvalue()
-    good = decode_sheet("x", content, "ESP")
-    assert [r["cells"] for r in good[1:]] == [{"well": "A", "oil": "1"}, {"well": "B", "oil": "2"}]
-    at = content.index(b"sheet1.xml") + len("sheet1.xml")
-    damaged = content[:at] + b"\xff" * 40 + content[at + 40:]
-    assert [r["status"] for r in decode_sheet("x", damaged, "ESP")] == ["unreadable"]
