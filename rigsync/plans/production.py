@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from rigsync.functions.dates import parse_day_stripped
 from rigsync.functions.numbers import coerce_numeric_stripped
 from rigsync.functions.text import TEMPLATE_MARKER, is_marker, strip_ws
+from rigsync.operators.dedup import keep_last
 from rigsync.operators.labels import bounded_labels
 from rigsync.operators.lookup import resolve_ids
 from rigsync.operators.merge import upsert_by_keys
@@ -186,6 +187,12 @@ def routed_entries(good: DataFrame) -> DataFrame:
     ).select("_e.table", "tenant", "entityid", "docdate", *[f"_e.{c}" for c in (*VOLUMES, *PRESSURES)], "_order")
 
 
+def upload_writes(good: DataFrame) -> DataFrame:
+    """What each upload writes to each destination row: the last of its sheet rows for it. ``_order`` is the arrival order."""
+    entries = routed_entries(good).withColumn("upload_id", F.col("_order.upload_id"))
+    return keep_last(entries, ["table", *KEYS, "upload_id"], ["_order"])
+
+
 def stacked_targets(t: Tables) -> DataFrame:
     """The three stored daily tables as one frame with a ``table`` column."""
     return stacked_output(
@@ -325,7 +332,7 @@ def load_production(t: Tables, rules: Sequence[Rule] = (), resolver=None) -> Loa
     return LoadResult(
         name=LOAD,
         tables={name: (lambda n=name: split_tables(stacked)[n]) for name in (*ROUTES.values(), "docwellheadpressures")},
-        extra={"stacked": stacked},
+        extra={"stacked": stacked, "writes": lambda: upload_writes(good)},
         split=split_tables,
         files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
         issues=found,
