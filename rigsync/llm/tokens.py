@@ -33,7 +33,7 @@ def byte_letters() -> dict[int, str]:
 class TokenTable:
     """Word code to token ids, a direct-mapped table that forgets on collision."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, pool: int = POOL) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -42,7 +42,7 @@ class TokenTable:
         self.code = np.zeros(SLOTS, np.uint64)
         self.at = np.zeros(SLOTS, np.int64)
         self.size = np.zeros(SLOTS, np.int64)
-        self.pool = np.zeros(POOL, np.uint32)
+        self.pool = np.zeros(pool, np.uint32)
         self.used = 0
 
     def encode(self, word: str) -> list[int]:
@@ -74,16 +74,11 @@ class TokenTable:
             found = [self.encode(words.bytes_of(i).decode()) for i in missing[pick]]
             counts = np.fromiter(map(len, found), np.int64, len(found))
             if self.used + counts.sum() > len(self.pool):
-                # Start over, keeping what this chunk still reads.
-                keep = np.setdiff1d(slot, slot[missing])
-                old = _gather(self.pool, self.at[keep], self.size[keep])
-                self.pool = np.zeros(max(POOL, 2 * (len(old) + int(counts.sum()))), np.uint32)
-                self.pool[:len(old)] = old
-                self.code[:] = 0
-                self.code[keep] = _code_of(slot, words.code, keep)
-                self.at[keep] = np.cumsum(self.size[keep]) - self.size[keep]
-                self.used = len(old)
-                at = self.at[slot]
+                if self.used:  # full: forget all words and encode the whole chunk anew
+                    self.code[:] = 0
+                    self.used = 0
+                    return self.ids(words)
+                self.pool = np.zeros(int(counts.sum()), np.uint32)
             place = self.used + np.cumsum(counts) - counts
             self.pool[self.used:self.used + counts.sum()] = np.fromiter(
                 (i for ids in found for i in ids), np.uint32, int(counts.sum()))
@@ -94,11 +89,6 @@ class TokenTable:
         return _gather(self.pool, at, size), np.concatenate([[0], np.cumsum(size)])
 
 
-def _code_of(slot: np.ndarray, code: np.ndarray, keep: np.ndarray) -> np.ndarray:
-    first, where = np.unique(slot, return_index=True)
-    return code[where[np.searchsorted(first, keep)]]
-
-
 def _gather(pool: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Concatenate pool[at[i] : at[i] + size[i]] for every i."""
     total = int(size.sum())
