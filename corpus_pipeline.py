@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before kept, with the columns of ``documents``,
 and returns those it keeps; the last returns packed pieces of token ids.
+
+A null text counts as empty and a null doc_id is kept as it is. Of repeated rows one stays, as of
+all near copies. Further columns pass through, whatever their names. An empty table gives an
+empty one.
 """
 
 from __future__ import annotations
@@ -20,10 +24,24 @@ from rigsync.llm.quality import score_quality, train
 from rigsync.session import shared_dir
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+LEAST_ITEM_WORDS = 8  # shorter benchmark items are everyday phrases, which documents may hold
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that no stage reads in one, so that none clashes with a stage's own."""
+    return docs.select(*[c for c in COLUMNS if c in docs.columns], F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in COLUMNS]).alias("others"))
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    return found.select(*[F.col(c) if c in COLUMNS else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learnt from the quality labels finds good."""
-    model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model).where("score >= 0.5").select(docs.columns)
+    texts = _set_aside(docs)
+    model = train(texts, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _restored(score_quality(texts, model).where("score >= 0.5"), docs)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +50,9 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_untested(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that hold no benchmark item of LEAST_ITEM_WORDS words or more."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.size(F.split(F.trim("text"), r"\s+")) >= LEAST_ITEM_WORDS)
+    return _restored(drop_leaks(_set_aside(docs), items), docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
