@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,7 @@ def components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] | None =
             joined.where("component > least").select(F.col("component").alias("node"), F.col("least").alias("component"))).distinct()
         edges, now = _settle(below, keep)
         if now == seen:
+            release(edges)
             return edges
         seen = now
 
@@ -52,3 +54,13 @@ def _checkpointed(edges: DataFrame) -> DataFrame:
     # A checkpoint keeps the estimated size, which each join squares; without it, planning stays short.
     spark = edges.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(edges._jdf.toJavaRDD(), edges._jdf.schema()), spark)
+
+
+def release(df: DataFrame) -> None:
+    """Let Spark delete the shuffles and checkpoints of steps that are done.
+
+    It does so when the driver collects its garbage, which a driver with much memory may not
+    do before the disks are full.
+    """
+    gc.collect()
+    df.sparkSession._jvm.System.gc()
