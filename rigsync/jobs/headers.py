@@ -34,7 +34,8 @@ def _insert_rows(t: Tables, routed_only: bool = False) -> DataFrame:
 
 
 def _routed_candidates(t: Tables) -> DataFrame:
-    return hdr.insert_candidates(t, hdr.header_uploads(t, "header_insert").where(F.col("routed")))
+    fresh = hdr.insert_candidates(t, hdr.header_uploads(t, "header_insert").where(F.col("routed")))
+    return hdr.number_candidates(fresh, high_water_mark(t.wellheader, ["tenant"], "id"))
 
 
 def drop_missing_keys(spark: SparkSession, folder: str) -> DataFrame:

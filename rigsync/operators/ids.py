@@ -23,9 +23,14 @@ def assign_sequential_ids(
     row_col: str,
     base: DataFrame,
     out: str = "new_id",
+    raised: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows per group as base + 1, 2, 3 ... in (batch_order, row_col) order.
 
+    Each number is one more than the largest so far. ``raised`` names numbers that were taken
+    otherwise between the batches (``group``, ``batch_order`` and ``taken``): rows of later
+    batches stay above them.
+
     A global row_number would run in a single task. Rows are instead cut into blocks
     of at most ID_BLOCK_ROWS consecutive rows of one batch; the block sizes form a
     small table whose running sum gives each block its offset, and rows are numbered
@@ -36,14 +41,24 @@ def assign_sequential_ids(
     block_key = [*group, *batch_order, "_block"]
     sizes = blocked.groupBy(*block_key).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*group).orderBy(*batch_order, "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
+    if raised is not None:
+        # They take their place after all blocks of their batch, and hold no rows themselves.
+        sizes = sizes.unionByName(raised.withColumn("_block", F.lit(2**62)).withColumn("_n", F.lit(0)), allowMissingColumns=True)
+    else:
+        sizes = sizes.withColumn("taken", F.lit(None).cast("bigint"))
+    # A number taken after k rows lifts the base of all later rows to at least that number minus k.
+    offsets = (
+        sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
+        .withColumn("_lifted", F.max(F.col("taken") - F.col("_offset")).over(running))
+        .drop("_n", "taken")
+    )
     inside = Window.partitionBy(*block_key).orderBy(row_col)
     return (
         blocked.join(offsets, block_key, "inner")
         .join(base, group, "left")
         .withColumn(
             out,
-            F.coalesce(F.col("max_id"), F.lit(0)) + F.col("_offset") + F.row_number().over(inside),
+            F.greatest(F.coalesce(F.col("max_id"), F.lit(0)), F.col("_lifted")) + F.col("_offset") + F.row_number().over(inside),
         )
-        .drop("_block", "_offset", "max_id")
+        .drop("_block", "_offset", "_lifted", "max_id")
     )

@@ -8,7 +8,7 @@ plain integers or the fixed day formats; text is stored exactly as typed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -279,12 +279,10 @@ def quarantine_reason(wellheader: DataFrame) -> Column:
 
 
 def insert_candidates(t: Tables, ctx: DataFrame) -> DataFrame:
-    """New-well candidates of the given uploads with their quarantine reason and new id.
+    """New-well candidates of the given uploads with their quarantine reason.
 
     Per file the first row per stripped name is the candidate, unless the tenant's
-    master already has that exact name or an earlier file inserted it. Candidates
-    are numbered per tenant in (received_at, upload_id, row_no) order from the
-    tenant's largest id; refused candidates keep their number, leaving a gap.
+    master already has that exact name or an earlier file inserted it.
     """
     wellheader = t.wellheader
     rows = header_rows(t, ctx)
@@ -293,11 +291,25 @@ def insert_candidates(t: Tables, ctx: DataFrame) -> DataFrame:
     fresh = firsts.join(stored, ["tenant", "_name"], "left_anti").withColumn("reason", quarantine_reason(wellheader))
     order = F.struct("received_at", "upload_id", "row_no")
     first_ok = fresh.where(F.col("reason").isNull()).groupBy("tenant", "_name").agg(F.min(order).alias("_first_ok"))
-    candidates = fresh.join(first_ok, ["tenant", "_name"], "left").where(
+    return fresh.join(first_ok, ["tenant", "_name"], "left").where(
         F.col("_first_ok").isNull() | (order <= F.col("_first_ok"))
     ).drop("_first_ok")
-    base = high_water_mark(wellheader, ["tenant"], "id")
-    return assign_sequential_ids(candidates, ["tenant"], ["received_at", "upload_id"], "row_no", base)
+
+
+def patched_ids(patches: DataFrame) -> DataFrame:
+    """Per tenant and update file, the largest id (``taken``) that a patched well had after it."""
+    after = patches.where(F.col("id").isNotNull()).groupBy(
+        "tenant", KEY, F.col("_order.received_at").alias("received_at"), "upload_id").agg(F.max_by("id", "row_no").alias("id"))
+    return after.groupBy("tenant", "received_at", "upload_id").agg(F.max("id").cast("bigint").alias("taken"))
+
+
+def number_candidates(candidates: DataFrame, base: DataFrame, patched: DataFrame | None = None) -> DataFrame:
+    """Candidates with ``new_id``, numbered per tenant in (received_at, upload_id, row_no) order.
+
+    Numbers go on from the tenant's largest id in ``base`` and from ids that earlier update
+    files patched in; refused candidates keep their number, leaving a gap.
+    """
+    return assign_sequential_ids(candidates, ["tenant"], ["received_at", "upload_id"], "row_no", base, raised=patched)
 
 
 def new_well_rows(candidates: DataFrame, wellheader: DataFrame, run_day: dt.date, keep: Sequence[str] = ()) -> DataFrame:
@@ -342,18 +354,21 @@ def insert_files(ctx: DataFrame, rows: DataFrame, blocked: DataFrame | None = No
     )
 
 
-def load_header_insert(t: Tables, run_day: dt.date, rules: Sequence[Rule] = ()) -> LoadResult:
+def load_header_insert(t: Tables, run_day: dt.date, rules: Sequence[Rule] = (),
+                       number: Callable[[DataFrame], DataFrame] | None = None) -> LoadResult:
     """Add unseen wells from every header-insert upload, in arrival order.
 
-    ``rules`` work as in ``load_header_update``.
+    ``rules`` work as in ``load_header_update``. ``number`` gives the candidates their ids;
+    without it they go on from the tenant's largest stored id.
     """
     ctx = header_uploads(t, "header_insert")
     rows = header_rows(t, ctx)
     custom = rule_issues(rows, rules, "header_insert", "WELLHEADER")
     files = written(insert_files(ctx, rows, blocking_files(custom)))
     applied_ctx = ctx.join(files.where("applied").select("upload_id"), "upload_id", "left_semi")
-    candidates = written(insert_candidates(t, applied_ctx))
     wellheader = t.wellheader
+    number = number or (lambda fresh: number_candidates(fresh, high_water_mark(wellheader, ["tenant"], "id")))
+    candidates = written(number(insert_candidates(t, applied_ctx)))
 
     def firsts() -> DataFrame:
         keyed = keyed_insert_rows(rows.join(applied_ctx.select("upload_id"), "upload_id", "left_semi"))

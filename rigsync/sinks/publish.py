@@ -21,6 +21,10 @@ from rigsync.sources.tables import missing
 MARKER = "_published"
 
 
+class Superseded(RuntimeError):
+    """Another load completed the run first, so this one is refused and has changed nothing."""
+
+
 def _marker_path(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/runs/{run_id}/{MARKER}"
 
@@ -44,10 +48,20 @@ def publish(
     partition_by: dict[str, list[str]] | None = None,
 ) -> str:
     """Write every table of a run, then the marker; returns the published folder."""
-    done = published_attempt(spark, root, run_id)
-    if done:
-        return done
-    partition_by = partition_by or {}
+    return published_attempt(spark, root, run_id) or _complete(spark, tables, root, run_id, partition_by or {})[1]
+
+
+def publish_first(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str) -> str:
+    """As ``publish``, but refuse (``Superseded``) when another attempt has completed the run."""
+    if published_attempt(spark, root, run_id) is None:
+        own, completed = _complete(spark, tables, root, run_id, {})
+        if own == completed:
+            return own
+    raise Superseded(f"{run_id} under {root} was published by another load")
+
+
+def _complete(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str, partition_by: dict[str, list[str]]) -> tuple[str, str]:
+    """Write an attempt and try to mark it; its folder and that of the attempt that completed the run."""
     attempt = f"{root.rstrip('/')}/runs/{run_id}/attempt-{uuid.uuid4().hex}"
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
@@ -63,9 +77,10 @@ def publish(
     path = spark._jvm.org.apache.hadoop.fs.Path
     place = path(_marker_path(root, run_id))
     files = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(place) or not files.rename(path(f"{attempt}/{MARKER}"), place):
-        return read_marker(spark, root, run_id)  # another attempt was first
-    return attempt
+    if not files.exists(place):
+        files.rename(path(f"{attempt}/{MARKER}"), place)
+    # Whichever attempt was first stands in the marker.
+    return attempt, read_marker(spark, root, run_id)
 
 
 def read_marker(spark: SparkSession, root: str, run_id: str) -> str:
