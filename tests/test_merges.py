@@ -14,11 +14,12 @@ def rows(df, order=None):
     return sorted(tuple(r) for r in df.select(*(order or df.columns)).collect())
 
 
-def test_replace_by_key_deletes_named_keys_and_appends_all(spark):
-    target = spark.createDataFrame([("T", "W1", 1), ("T", "OLD", 99)], "tenant string, well string, gassepef int")
-    source = spark.createDataFrame([("T", "W1", 90, 1), ("T", "W2", 90, 1)], "tenant string, well string, gassepef int, b int")
-    out = replace_by_key(target, source, "well", "b")
-    assert rows(out, ["well", "gassepef"]) == [("OLD", 99), ("W1", 90), ("W2", 90)]
+def test_replace_stays_within_a_tenant_and_may_shrink_a_well(spark):
+    target = spark.createDataFrame([("NORTE", "P-7", 0.5), ("NORTE", "P-7", 0.7), ("NORTE", "P-7", 0.9), ("SUR", "P-7", 0.4), ("NORTE", "p-7", 0.1)],
+                                   "tenant string, well string, port double")
+    source = spark.createDataFrame([("NORTE", "P-7", 1.2, 4)], "tenant string, well string, port double, file int")
+    out = replace_by_key(target, source, "well", "file")
+    assert rows(out, ["tenant", "well", "port"]) == [("NORTE", "P-7", 1.2), ("NORTE", "p-7", 0.1), ("SUR", "P-7", 0.4)]
 
 
 def test_replace_keeps_repeats_and_accumulates_null_keys(spark):
@@ -34,17 +35,13 @@ def test_replace_keeps_repeats_and_accumulates_null_keys(spark):
     assert rows(replace_by_key(target, two_rows, "well", "b"), ["v"]) == [(10,), (11,), (12,)]
 
 
-def test_upsert_by_keys_replaces_whole_rows(spark):
-    def day(d):
-        return dt.date(2026, 1, d)
-
-    target = spark.createDataFrame([(1, day(1), 5.0), (1, day(2), 7.0)], "entityid long, docdate date, oil double")
-    source = spark.createDataFrame([(1, day(1), 100.0, 1), (2, day(1), 200.0, 1), (2, day(1), 300.0, 2), (None, day(1), 1.0, 3)],
-                                   "entityid long, docdate date, oil double, o int")
-    out = upsert_by_keys(target, source, ["entityid", "docdate"], ["o"])
-    assert rows(out) == [(1, day(1), 100.0), (1, day(2), 7.0), (2, day(1), 300.0)]
-    again = upsert_by_keys(out, source, ["entityid", "docdate"], ["o"])
-    assert rows(again) == rows(out)
+def test_upsert_clears_cells_that_the_last_row_leaves_empty(spark):
+    schema = "pad string, shift int, flow double, note string"
+    target = spark.createDataFrame([("N", 1, 3.5, "checked"), ("N", 2, 4.5, "checked"), ("S", 1, 8.0, None)], schema)
+    source = spark.createDataFrame([("N", 1, 3.9, None, 12), ("N", 1, 3.7, "draft", 11), ("S", 3, None, "new", 10)], f"{schema}, seen int")
+    out = upsert_by_keys(target, source, ["pad", "shift"], ["seen"])
+    assert {(r["pad"], r["shift"]): (r["flow"], r["note"]) for r in out.collect()} == {
+        ("N", 1): (3.9, None), ("N", 2): (4.5, "checked"), ("S", 1): (8.0, None), ("S", 3): (None, "new")}
 
 
 def test_flag_interval_window_edges(spark):
@@ -99,10 +96,10 @@ def test_bounded_labels_totals_and_first_25(spark):
     assert out["total"] == 30 and out["labels"] == [f"W{i:02d}" for i in range(25)]
 
 
-def test_resolve_ids_largest_id_and_no_fan_out(spark):
-    dim = spark.createDataFrame([("T", "W1", 11), ("T", "W1", 12), ("T", "W2", 22), ("T", "NOID", None)],
-                                "tenant string, wellname string, entityid long")
-    df = spark.createDataFrame([("T", "W1"), ("T", "W2"), ("T", "NOID"), ("T", "MISSING"), ("T", "W1 ")],
-                               "tenant string, wellname string")
-    out = resolve_ids(df, dim, [("tenant", "tenant"), ("wellname", "wellname")], "entityid", "entityid")
-    assert dict(rows(out, ["wellname", "entityid"])) == {"W1": 12, "W2": 22, "NOID": None, "MISSING": None, "W1 ": None}
+def test_resolve_ids_keeps_every_row_and_respects_tenant_and_case(spark):
+    master = spark.createDataFrame([("NORTE", "Loma", 40), ("NORTE", "Loma", 35), ("SUR", "Loma", 90), ("SUR", "Cerro", None)],
+                                   "tenant string, name string, number long")
+    asked = spark.createDataFrame([(1, "NORTE", "Loma"), (2, "NORTE", "Loma"), (3, "SUR", "Loma"), (4, "NORTE", "loma"), (5, "SUR", "Cerro"), (6, "SUR", None)],
+                                  "n int, tenant string, well string")
+    out = resolve_ids(asked, master, [("tenant", "tenant"), ("well", "name")], "number", "found")
+    assert rows(out, ["n", "found"]) == [(1, 40), (2, 40), (3, 90), (4, None), (5, None), (6, None)]
