@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from rigsync.sources.tables import missing
 
 MARKER = "_published"
+# Tables of a run written at the same time.
+WRITERS = 4
 
 
 class Superseded(RuntimeError):
@@ -63,11 +67,14 @@ def publish_first(spark: SparkSession, tables: dict[str, DataFrame], root: str,
 def _complete(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str, partition_by: dict[str, list[str]]) -> tuple[str, str]:
     """Write an attempt and try to mark it; its folder and that of the attempt that completed the run."""
     attempt = f"{root.rstrip('/')}/runs/{run_id}/attempt-{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
-        if name in partition_by:
-            writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(f"{attempt}/{name}")
+
+    @inheritable_thread_target(spark)
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").partitionBy(*partition_by.get(name, [])).parquet(f"{attempt}/{name}")
+
+    # The tables don't depend on each other, and small ones would leave most of the cluster idle.
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(write, tables))
     marker = spark.createDataFrame(
         [(run_id, attempt, sorted(tables), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "run_id string, attempt string, tables array<string>, published_at timestamp",
