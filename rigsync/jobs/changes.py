@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rigsync.jobs.loads import run_id_for
 from rigsync.jobs.production import sync_production
-from rigsync.plans import changes
+from rigsync.plans import changes, duplicates
 from rigsync.plans import production as prod
 from rigsync.session import shared_dir, written
 from rigsync.sinks import publish
@@ -57,3 +57,20 @@ def well_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     rows = prod.resolved_rows(t, prod.production_uploads(t).where("routed"), distinct_rows=True)
     return changes.name_suggestions(rows.where("wellname is not null and not marker and entityid is null"), t.wellheader)
+
+
+def merge_duplicate_wells(spark: SparkSession, folder: str) -> DataFrame:
+    """Move daily rows from ids that loads no longer reach to the id of their well, and publish the tables.
+
+    The rows that gave way to another row of the same day are published beside them.
+    """
+    run_id = run_id_for(spark, folder, "duplicate-wells")
+    root = f"{shared_dir(spark)}/published"
+    if publish.published_attempt(spark, root, run_id) is None:
+        t = Tables(spark, folder)
+        stored = prod.stacked_output({"sumdailyproduction": t.sumdailyproduction, "docwellheadpressures": t.docwellheadpressures})
+        stranded = written(duplicates.stranded_ids(t.wellheader))
+        moved = written(duplicates.moved_rows(stored, stranded))
+        publish.publish(spark, {"daily": duplicates.reunited(stored, stranded, moved), "gave_way": moved.where("not stays").drop("stays")},
+                        root, run_id, partition_by={"daily": ["table"]})
+    return publish.read_published(spark, root, run_id, "daily").select(*duplicates.PLACE, "moved_from", *prod.VOLUMES, *prod.PRESSURES)

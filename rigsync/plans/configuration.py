@@ -419,7 +419,7 @@ def load_esp(t: Tables, as_of: dt.datetime, rules: Sequence[Rule] = ()) -> LoadR
         issues=lambda: with_rule_issues(
             _config_issues("esp", "esp", files, esp_rule_findings(rows, ctx), duplicate_keys(rows)), custom, files),
         summary=lambda: _summary("esp", files, {"dbesp": source}, windows_rows, t.welltest, as_of),
-        extra={"windows": lambda: interval_windows(data)},
+        extra={"windows": lambda: interval_windows(data), "facts": files},
     )
 
 
@@ -454,7 +454,7 @@ def load_gas_lift(t: Tables, as_of: dt.datetime, rules: Sequence[Rule] = ()) ->
         issues=lambda: with_rule_issues(_config_issues("gl", "gl", files, None, duplicate_keys(rows)), custom, files),
         summary=lambda: _summary("gl", files, {"dbgl": source, "installrecordgl": valve_source}, windows_rows,
                                  t.welltest, as_of),
-        extra={"windows": lambda: interval_windows(data)},
+        extra={"windows": lambda: interval_windows(data), "facts": files},
     )
 
 

@@ -246,7 +246,7 @@ def load_header_update(t: Tables, master: DataFrame | None = None, rules: Sequen
         files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
         issues=found,
         summary=summary,
-        extra={"patches": known},
+        extra={"patches": known, "rows": patches},
     )
 
 
@@ -429,5 +429,5 @@ def load_header_insert(t: Tables, run_day: dt.date, rules: Sequence[Rule] = (),
         rejects=lambda: candidates.where(F.col("reason").isNotNull()).select(
             "upload_id", "row_no", "tenant", F.col("_name").alias(KEY), "reason", "new_id"
         ),
-        extra={"candidates": candidates},
+        extra={"candidates": candidates, "rows": rows},
     )
