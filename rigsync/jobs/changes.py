@@ -73,4 +73,5 @@ def merge_duplicate_wells(spark: SparkSession, folder: str) -> DataFrame:
         moved = written(duplicates.moved_rows(stored, stranded))
         publish.publish(spark, {"daily": duplicates.reunited(stored, stranded, moved), "gave_way": moved.where("not stays").drop("stays")},
                         root, run_id, partition_by={"daily": ["table"]})
-    return publish.read_published(spark, root, run_id, "daily").select(*duplicates.PLACE, "moved_from", *prod.VOLUMES, *prod.PRESSURES)
+    schema = f"{prod.OUTPUT_SCHEMA}, moved_from bigint"
+    return publish.read_published(spark, root, run_id, "daily", schema).select(*duplicates.PLACE, "moved_from", *prod.VOLUMES, *prod.PRESSURES)

@@ -55,6 +55,7 @@ OUTPUT_TYPES = {
     "docdate": "date",
     **{c: "double" for c in (*VOLUMES, *PRESSURES)},
 }
+OUTPUT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in OUTPUT_TYPES.items())
 
 
 def typed_rows(rows: DataFrame) -> DataFrame:
@@ -332,7 +333,7 @@ def load_production(t: Tables, rules: Sequence[Rule] = (), resolver=None) -> Loa
     return LoadResult(
         name=LOAD,
         tables={name: (lambda n=name: split_tables(stacked)[n]) for name in (*ROUTES.values(), "docwellheadpressures")},
-        extra={"stacked": stacked, "writes": lambda: upload_writes(good)},
+        extra={"stacked": stacked, "writes": lambda: upload_writes(good), "facts": files},
         split=split_tables,
         files=lambda: files.select("upload_id", F.col("tenant_code").alias("tenant"), "applied", "failed_stage"),
         issues=found,

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 DEFAULT_AS_OF = "2025-01-15 00:00:00"
 
 # Raise it when the loads' rules change: published runs and stream progress of older rules are then left behind.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 
 def as_of(spark: SparkSession) -> dt.datetime:

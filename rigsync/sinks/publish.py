@@ -98,9 +98,13 @@ def read_marker(spark: SparkSession, root: str, run_id: str) -> str:
     return attempt
 
 
-def read_published(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
-    """A table of a completed run; fails when the run never completed."""
-    return spark.read.parquet(f"{read_marker(spark, root, run_id)}/{name}")
+def read_published(spark: SparkSession, root: str, run_id: str, name: str, schema: str | None = None) -> DataFrame:
+    """A table of a completed run; fails when the run never completed.
+
+    A partitioned table that may be empty needs its ``schema``, since it then has no files.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{read_marker(spark, root, run_id)}/{name}")
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
