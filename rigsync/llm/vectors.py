@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsync.llm.links import components
+from rigsync.llm.text import bound_batches
 
 GRID_DIMENSIONS = 8
 BLOCK_ROWS = 4096
 LEAF_ROWS = 512
+LEAST_PARTS, PART_BLOCKS = 8, 16  # blocks are dealt to at least so many partitions, of at most about so many blocks
 SAMPLE_ROWS = 5_000  # vectors that reach the driver to find the directions of most variation
 BLOCKS = ("block long, low array<double>, high array<double>, codes binary, ids binary, copies binary, vectors binary")
 
@@ -82,6 +84,21 @@ def _blocks(vectors: DataFrame, width: int, reach: float) -> DataFrame:
     return placed.repartitionByRange(*cells, "code").sortWithinPartitions(*cells, "code").drop(*cells).mapInArrow(cut, BLOCKS)
 
 
+def _near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
+    """Pairs of blocks whose boxes are not too far apart, with their vectors (columns a_ and b_).
+
+    Each task pairs the blocks of two partitions as it reads them, so no block is shuffled or
+    written once per pair.
+    """
+    number = blocks.count()
+    parts = blocks.coalesce(max(1, min(number, LEAST_PARTS), -(-number // PART_BLOCKS)))
+    side = lambda s: parts.select(*[F.col(c).alias(f"{s}_{c}") for c in parts.columns])
+    gap = F.reduce(F.sequence(F.lit(0), F.size("a_low") - 1), F.lit(0.0), lambda s, i: s + F.pow(F.greatest(
+        F.lit(0.0), F.col("a_low")[i] - F.col("b_high")[i], F.col("b_low")[i] - F.col("a_high")[i]), F.lit(2)))
+    return side("a").join(side("b").hint("shuffle_replicate_nl"), (F.col("a_block") <= F.col("b_block")) & (gap <= reach ** 2 + 1e-9)
+                          ).drop("a_low", "a_high", "b_low", "b_high")
+
+
 def _compare(row: dict, width: int, least: float) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Links between two blocks (or within one): (code, links) arrays and (id, smallest linked id) arrays."""
     side = {}
@@ -154,6 +171,7 @@ def link_vectors(rows: DataFrame, least: float = 0.95) -> DataFrame:
     one member of a component. Vectors of different length are filled up with zeros.
     Other columns are not read.
     """
+    bound_batches(rows.sparkSession)
     usable = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists("embedding", lambda x: x != 0)
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"),
@@ -165,17 +183,6 @@ def link_vectors(rows: DataFrame, least: float = 0.95) -> DataFrame:
     reach = (2 - 2 * least) ** 0.5
     blocks = _blocks(vectors, width, reach).checkpoint()
 
-    # Blocks meet where their ranges of first grid cells touch; boxes then rule out more.
-    box = blocks.select("block", "low", "high")
-    cell = lambda x: F.floor(F.col(x)[0] / reach)
-    left = box.select(F.struct("*").alias("a"), F.explode(F.sequence(cell("low") - 1, cell("high") + 1)).alias("cell"))
-    right = box.select(F.struct("*").alias("b"), F.explode(F.sequence(cell("low"), cell("high"))).alias("cell"))
-    gap = F.reduce(F.sequence(F.lit(0), F.size("a.low") - 1), F.lit(0.0), lambda s, i: s + F.pow(F.greatest(
-        F.lit(0.0), F.col("a.low")[i] - F.col("b.high")[i], F.col("b.low")[i] - F.col("a.high")[i]), F.lit(2)))
-    pairs = (left.join(right, "cell").where("a.block <= b.block").where(gap <= reach ** 2 + 1e-9)
-             .select(F.col("a.block").alias("a_block"), F.col("b.block").alias("b_block")).distinct())
-    side = lambda s: blocks.select(*[F.col(c).alias(f"{s}_{c}") for c in ("block", "codes", "ids", "copies", "vectors")])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -185,8 +192,7 @@ def link_vectors(rows: DataFrame, least: float = 0.95) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(both), link)), pa.array(both[:, 0]), pa.array(both[:, 1])],
                                                          names=["link", "x", "y"])
 
-    found = (pairs.join(side("a"), "a_block").join(side("b"), "b_block").repartition("a_block", "b_block")
-             .mapInArrow(run, "link boolean, x long, y long").checkpoint())
+    found = _near_blocks(blocks, reach).mapInArrow(run, "link boolean, x long, y long").checkpoint()
     near = found.where("not link").groupBy("x").agg(F.sum("y").alias("near")).withColumnRenamed("x", "code")
     groups = components(found.where("link").select("x", "y"))
     known = (vectors.join(near, "code", "left").join(groups, F.col("first_id") == F.col("node"), "left")
