@@ -1,6 +1,6 @@
 """Score documents for quality with a pairwise ranking model (Bradley-Terry).
 
-The model learns from pairs of labelled documents, one good and one bad: the probability
+The model learns from all pairs of labelled documents, one good and one bad: the probability
 that the good one wins is the logistic of the weighted difference of their features. A
 document's worth is then the weighted sum of its own features, and the cut between good and
 bad is the quantile of the worths that leaves as many labelled documents below as are
@@ -20,8 +20,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rigsync.llm.text import Words, bound_batches, word_chunks
 
-SAMPLE_ROWS = 20_000  # labelled documents that reach the driver, as features
-PAIRS = 100_000
+LEVEL = 0.05  # documents whose worths differ by less are compared as one
+LEVELS = 2001
 
 # Kinds of bytes: lower-case ASCII, upper-case ASCII, digits, separators, bytes of other
 # letters, sentence marks, and each remaining printable mark by itself.
@@ -71,52 +71,126 @@ def text_features(words: Words) -> np.ndarray:
 
 
 def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the text, the last column, by its features."""
+    """Replace the text, the last column, by its features in single precision."""
     for batch in batches:
-        rows = [list(r) for words in word_chunks(batch.column(batch.num_columns - 1)) for r in text_features(words)]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array(rows, pa.list_(pa.float64()))], names=[*batch.schema.names[:-1], "features"])
+        rows = [r.tobytes() for words in word_chunks(batch.column(batch.num_columns - 1)) for r in text_features(words).astype(np.float32)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(rows, pa.binary())], names=[*batch.schema.names[:-1], "features"])
 
 
-def learn_worth(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS) -> tuple[np.ndarray, float]:
+def _examples(batches: Iterator[pa.RecordBatch], weight: np.ndarray, centre: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Centred features of labelled documents, and the level of each: its rounded worth, above LEVELS for the good ones."""
+    for batch in batches:
+        x = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, len(weight)) - centre
+        good = batch.column(0).to_numpy(zero_copy_only=False)
+        yield x, np.clip(np.rint(x @ weight / LEVEL), -(LEVELS // 2), LEVELS // 2).astype(int) + LEVELS // 2 + good * LEVELS
+
+
+def _level_sums(rows: DataFrame, weight: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many documents each level has, and the sums of their features."""
+    width = len(weight)
+    names = ["level", "n", *[f"x{i}" for i in range(width)]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2 * LEVELS, 1 + width))
+        for x, level in _examples(batches, weight, centre):
+            if len(x):
+                order = np.argsort(level, kind="stable")
+                found, start = np.unique(level[order], return_index=True)
+                total[found, 0] += np.diff(start, append=len(x))
+                total[found, 1:] += np.add.reduceat(x[order], start)
+        held = np.flatnonzero(total[:, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(held), *[pa.array(c) for c in total[held].T]], names=names)
+
+    sums = (rows.mapInArrow(run, "level long, " + ", ".join(f"{c} double" for c in names[1:]))
+            .groupBy("level").agg(*[F.sum(c).alias(c) for c in names[1:]]).toArrow())
+    total = np.zeros((2 * LEVELS, 1 + width))
+    total[sums["level"].to_numpy()] = np.column_stack([sums[c].to_numpy() for c in names[1:]])
+    return total[:, 0], total[:, 1:]
+
+
+def _moments(rows: DataFrame, weight: np.ndarray, centre: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Sum over all documents of the products of their features, times the share of their level."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(weight), len(weight)))
+        for x, level in _examples(batches, weight, centre):
+            total += (x * share[level][:, None]).T @ x
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["at", "x"])
+
+    sums = rows.mapInArrow(run, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toArrow()
+    total = np.zeros(len(weight) ** 2)
+    total[sums["at"].to_numpy()] = sums["x"].to_numpy()
+    return total.reshape(len(weight), -1)
+
+
+def _cut(rows: DataFrame, weight: np.ndarray, bad: int, count: int) -> float:
+    """The midpoint between the worth that is number ``bad`` of all ``count``, from below, and the next."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, len(weight))
+            yield pa.RecordBatch.from_arrays([pa.array(x @ weight)], names=["worth"])
+
+    worths = rows.mapInArrow(run, "worth double")
+    # Bounds around the place first, then the exact values between them; all lower ones are one group.
+    around = [max(0.0, bad / count - 3e-4), min(1.0, bad / count + 3e-4)]
+    low, high = worths.agg(F.percentile_approx("worth", around, 10_000)).first()[0]
+    near = (worths.where(F.col("worth") <= high).groupBy(F.when(F.col("worth") >= low, F.col("worth")).alias("worth"))
+            .count().orderBy(F.asc_nulls_first("worth")).toArrow())
+    upto = np.cumsum(near["count"].to_numpy())
+    value = near["worth"].to_numpy()
+    return float(value[np.searchsorted(upto, [bad, bad + 1])].mean())
+
+
+def learn_worth(rows: DataFrame, width: int) -> tuple[np.ndarray, float]:
     """Weights of the features and the cut between good and bad.
 
+    ``rows`` has good and features (``width`` single precision numbers) of every labelled
+    document. Each good document is compared with each bad one: documents of the same level of
+    worth win and lose alike, so sums per level stand for all pairs. Only these sums reach the driver.
+
     Without both a good and a bad example there is nothing to compare: all weights are 0.
     """
-    winners, losers = features[good], features[~good]
-    if not len(winners) or not len(losers):
-        return np.zeros(features.shape[1]), 0.0
-    scale = features.std(0)
-    scale[scale < 1e-9] = np.inf
-    dice = np.random.default_rng(7)
-    gap = (winners[dice.integers(0, len(winners), pairs)] - losers[dice.integers(0, len(losers), pairs)]) / scale
-    weight = np.zeros(gap.shape[1])
+    count, total = _level_sums(rows, np.zeros(width), np.zeros(width))
+    good, bad = int(count[LEVELS:].sum()), int(count[:LEVELS].sum())
+    if not good or not bad:
+        return np.zeros(width), 0.0
+    centre = total.sum(0) / (good + bad)
+    scale = np.sqrt(np.diag(_moments(rows, np.zeros(width), centre, np.ones(2 * LEVELS))) / (good + bad))
+    scale[scale < 1e-6] = np.inf
+    weight = np.zeros(width)
     for _ in range(12):  # Newton steps on the logistic loss with a small quadratic penalty
-        p = 1 / (1 + np.exp(-np.clip(gap @ weight, -30, 30)))
-        slope = gap.T @ (1 - p) / pairs - 1e-3 * weight
-        bend = (gap * (p * (1 - p))[:, None]).T @ gap / pairs + 1e-3 * np.eye(len(weight))
-        weight = weight + np.linalg.solve(bend, slope)
+        count, total = _level_sums(rows, weight / scale, centre)
+        total = total / scale
+        held = np.flatnonzero(count)
+        upper, lower = held[held >= LEVELS], held[held < LEVELS]
+        p = 1 / (1 + np.exp(-np.clip(((upper - LEVELS)[:, None] - lower) * LEVEL, -30, 30)))
+        slope = total[upper].T @ ((1 - p) @ count[lower]) - total[lower].T @ (count[upper] @ (1 - p))
+        p *= 1 - p
+        share = np.zeros(2 * LEVELS)
+        share[upper], share[lower] = p @ count[lower], count[upper] @ p
+        across = total[upper].T @ p @ total[lower]
+        bend = _moments(rows, weight / scale, centre, share) / scale / scale[:, None] - across - across.T
+        step = np.linalg.solve(bend / good / bad + 1e-3 * np.eye(width), slope / good / bad - 1e-3 * weight)
+        weight = weight + step
+        if np.abs(step).max() < 1e-3:
+            break
     weight = weight / scale
-    return weight, float(np.quantile(features @ weight, 1 - good.mean(), method="midpoint"))
+    return weight, _cut(rows, weight, bad, good + bad)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, float]:
-    """Learn from at most ``sample_rows`` labelled documents, chosen by the hash of their id.
+def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Learn from all labelled documents.
 
-    Texts become features where they are read; only these short rows are sorted and collected.
+    Texts become features where they are read; only these short rows meet the labels.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows with a null in either don't count.
     """
     bound_batches(docs.sparkSession)
-    chosen = (labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("quality", F.xxhash64("doc_id", "text").alias("place"), "text")
-            .mapInArrow(_features_of, "quality int, place long, features array<double>")
-            .orderBy("place", "quality").limit(sample_rows).collect())
-    if not rows:
-        return np.zeros(0), 0.0
-    return learn_worth(np.array([r["features"] for r in rows]), np.array([r["quality"] == 1 for r in rows]))
+    marked = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good"))
+    rows = (docs.where("doc_id is not null").select("doc_id", "text")
+            .mapInArrow(_features_of, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, features binary")
+            .join(marked, "doc_id").select("good", "features").checkpoint())
+    (none,) = word_chunks(pa.array([""]))
+    return learn_worth(rows.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism), text_features(none).shape[1])
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
