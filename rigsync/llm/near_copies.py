@@ -21,6 +21,8 @@ from rigsync.llm.text import Words, bound_batches, mix, row_shingles, word_chunk
 RUN_WORDS = 5
 SKETCHES = 20
 SIMILARITY = 0.8
+PARITIES = 1024
+PART_TEXTS = 4096  # larger buckets are compared in parts of about so many texts
 FEW_TEXTS = 500_000  # so many 16-byte codes are sent to every task at most
 
 _SEEDS = np.random.default_rng(11).integers(0, 2**63, (SKETCHES, 2)).astype(np.uint64) | np.uint64(1)
@@ -118,6 +120,17 @@ def similar(a: pa.Array, b: pa.Array, least: float = SIMILARITY) -> np.ndarray:
     return np.array(out, bool)
 
 
+def word_parities(words: Words) -> np.ndarray:
+    """PARITIES bits per text: whether it has an odd number of words with each remainder of their code.
+
+    A word that is inserted or deleted turns one bit, and one that is replaced at most two.
+    """
+    rows = words.last - words.first
+    row = np.repeat(np.arange(rows), np.diff(words.row))
+    counts = np.bincount(row * PARITIES + (words.code % np.uint64(PARITIES)).astype(np.int64), minlength=rows * PARITIES)
+    return np.packbits((counts & 1).astype(bool).reshape(rows, PARITIES), axis=1).view(np.int64)
+
+
 def _led(members: DataFrame, least: float) -> DataFrame:
     """Each member of a bucket with the text that leads it, where they are in different groups and their lengths allow a match."""
     lead = members.where("may_lead").groupBy("sketch").agg(
@@ -153,6 +166,30 @@ def _link_members(members: DataFrame, aligned: Callable[[DataFrame], DataFrame],
             (F.col("may_lead") & (F.coalesce("own", "text_code") != F.col("leader"))).alias("may_lead")).checkpoint()
 
 
+def _pairs_left(members: DataFrame, groups: DataFrame | None, parities: DataFrame, least: float) -> DataFrame:
+    """text_code and first: texts that share a sketch and may align, but are in different groups.
+
+    Pairs are ruled out by their lengths and parities while they are joined, so only those
+    that have to be aligned are written.
+    """
+    members = members.withColumn("component", F.col("text_code"))
+    if groups is not None:
+        members = members.drop("component").join(groups.select(F.struct("node").alias("of"), "component"), F.struct("text_code") == F.col("of"), "left").select(
+            "sketch", "text_code", "words", F.coalesce("component", "text_code").alias("component"))
+    mixed = (members.groupBy("sketch").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select(F.struct("sketch").alias("of"), F.ceil(F.col("n") / PART_TEXTS).cast("int").alias("parts")))
+    rows = (members.join(mixed, F.struct("sketch") == F.col("of")).select("sketch", "parts", "text_code", "words", "component")
+            .join(parities.select(F.struct("text_code").alias("of"), "parities"), F.struct("text_code") == F.col("of")).drop("of").checkpoint())
+    a = rows.select(F.struct("sketch", F.pmod(F.xxhash64("text_code"), "parts").cast("int").alias("part")).alias("at"), F.struct("*").alias("a"))
+    b = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select(
+        F.struct("sketch", "part").alias("in"), F.struct(*rows.columns).alias("b"))
+    most = F.floor((1 - least) * F.greatest("a.words", "b.words") + 1e-9)
+    turned = sum((F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(PARITIES // 64)), F.lit(0))
+    return a.join(b, (F.col("at") == F.col("in")) & (F.col("a.text_code") < F.col("b.text_code")) & (F.col("a.component") != F.col("b.component"))
+                  & (F.abs(F.col("a.words") - F.col("b.words")) <= most) & (turned <= 2 * most)).select(
+        F.col("b.text_code").alias("text_code"), F.col("a.text_code").alias("first")).distinct()
+
+
 def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """doc_id, text_code, group_id, group_size and kept for each row of ``docs``.
 
@@ -163,7 +200,8 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     Other columns are not read.
 
     Equal texts are compared once. A text is compared with the most central text of each
-    sketch, and of each pair of neighbouring sketches, that it shares.
+    sketch, and of each pair of neighbouring sketches, that it shares; then with all others
+    there that are not in its group yet.
     """
     bound_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
@@ -171,15 +209,18 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, size = [], []
+            rows, size, odd = [], [], []
             for w in word_chunks(batch.column(2)):
+                odd += word_parities(w).tolist()
                 rows += order_min_hashes(w).view(np.int64).tolist()
                 size += np.diff(w.row).tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(rows, pa.list_(pa.int64()))],
-                                             names=["doc_id", "text_code", "words", "sketches"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(size, pa.int64()),
+                                              pa.array(rows, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
+                                             names=["doc_id", "text_code", "words", "sketches", "parities"])
 
-    rows = coded.mapInArrow(sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_code binary, words long, sketches array<bigint>").checkpoint()
+    rows = coded.mapInArrow(sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_code binary, words long, sketches array<bigint>, parities array<bigint>").checkpoint()
     texts = rows.where(F.exists("sketches", lambda s: s != 0)).groupBy("text_code").agg(F.min("words").alias("words"), F.min("sketches").alias("sketches"))
+    parities = rows.groupBy("text_code").agg(F.min("parities").alias("parities"))
     pairs_of = F.transform("sketches", lambda s, i: F.xxhash64(s, F.col("sketches")[(i + 1) % SKETCHES], i))
     shared = texts.select("text_code", "words", F.explode(F.concat("sketches", pairs_of)).alias("sketch"))
     crowd = shared.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select(F.struct("sketch").alias("of"), "n")
@@ -201,6 +242,9 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
                 .select("text_code", "first", "a", "b").mapInArrow(verify, "text_code binary, first binary"))
 
     groups = _link_members(members, aligned, least)
+    links = aligned(_pairs_left(members, groups, parities, least).checkpoint()).checkpoint()
+    if not links.isEmpty():
+        groups = components(links if groups is None else groups.union(links))
     if groups is None:
         groups = members.select(F.col("text_code").alias("node"), F.col("text_code").alias("component")).limit(0)
     grouped = rows.select("doc_id", "text_code").join(
