@@ -4,8 +4,8 @@ The model is a network over a window: two words before and two after, each by it
 of vectors, make a hidden layer that predicts the class of the word between. Classes are the
 most frequent words of the corpus, and hash buckets for all others. Within its bucket a word has
 the share that it holds in the corpus, from a table of all words. The network learns in rounds:
-every task trains on masked words of its own documents, and the tasks' weights are averaged
-by a grouped sum. The score of a document is its pseudo-log-likelihood, the sum over all its
+each masks its share of all words, so that every word of the corpus is predicted once; every
+task trains on its own documents, and the tasks' weights are averaged by a grouped sum. The score of a document is its pseudo-log-likelihood, the sum over all its
 words of the log-probability given the words around them.
 """
 
@@ -18,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsync.llm.text import Words, bound_batches, word_chunks
+from rigsync.llm.text import Words, bound_batches, mix, word_chunks
 
 FREQUENT, BUCKETS = 96, 32
 CLASSES = FREQUENT + BUCKETS
 HIDDEN = 24
 AROUND = (-2, -1, 1, 2)
 ROUNDS = 3
-MASKED = 0.05  # share of all words that are masked in a round
 BATCH = 2048  # words scored at once
 STEP = 256  # masked words that a learning step looks at
 SHAPES = ((len(AROUND), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
@@ -46,6 +45,12 @@ def word_classes(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.nda
     return own, around
 
 
+def masked_words(words: Words, number: int, rounds: int) -> np.ndarray:
+    """Positions of the words that round ``number`` predicts; each word of a text belongs to one of the ``rounds``."""
+    place = np.arange(len(words.code)) - np.repeat(words.row[:-1], np.diff(words.row))
+    return np.flatnonzero(mix(words.code + place.astype(np.uint64)) % np.uint64(rounds) == number)
+
+
 def split_weights(flat: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(np.split(flat, np.cumsum(SIZES)[:-1]), SHAPES, strict=True)]
 
@@ -93,7 +98,9 @@ class Learner:
         back = (odds @ self.weights[2].T) * (1 - hidden ** 2)
         table = np.zeros(SHAPES[0], np.float32)
         for k in range(len(AROUND)):
-            np.add.at(table[k], around[k], back)
+            here = np.zeros((CLASSES + 1, len(own)), np.float32)
+            here[around[k], np.arange(len(own))] = 1
+            table[k] = here @ back
         for weight, used, slope in zip(self.weights, self.used, (table, back.sum(0), hidden.T @ odds, odds.sum(0)), strict=True):
             used += slope ** 2
             weight -= self.rate * slope / np.sqrt(used)
@@ -113,7 +120,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, DataFrame, np.ndarray]:
     """Codes of the frequent words, the weights, the counts of all words and those of the
-    classes, learnt from every document of ``docs``.
+    classes, learnt from every word of ``docs``.
 
     The counts of all words stay a Spark table. Only the frequent words, the counts of the
     classes and one averaged set of weights a round reach the driver.
@@ -138,12 +145,13 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray
             own, around = np.zeros(0, np.int64), np.zeros((len(AROUND), 0), np.int64)
             for batch in batches:
                 for words in word_chunks(batch.column(0)):
-                    masked = np.flatnonzero(np.random.default_rng([number, len(words.code)]).random(len(words.code)) < MASKED)
+                    masked = masked_words(words, number, rounds)
                     more, near = word_classes(words, frequent)
                     own, around = np.append(own, more[masked]), np.append(around, near[:, masked], 1)
-                    while len(own) >= STEP:
-                        learner.step(own[:STEP], around[:, :STEP])
-                        own, around, seen = own[STEP:], around[:, STEP:], seen + STEP
+                    whole = len(own) - len(own) % STEP
+                    for a in range(0, whole, STEP):
+                        learner.step(own[a:a + STEP], around[:, a:a + STEP])
+                    own, around, seen = own[whole:], around[:, whole:], seen + whole
             if len(own):
                 learner.step(own, around)
                 seen += len(own)
