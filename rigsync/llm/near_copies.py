@@ -21,7 +21,8 @@ from rigsync.llm.text import Words, bound_batches, mix, row_shingles, word_chunk
 RUN_WORDS = 5
 SKETCHES = 20
 SIMILARITY = 0.8
-PARITIES = 1024
+PARITIES = 4096
+COARSE_PARITIES = 1024  # the same bits folded, which rule out most pairs faster
 PART_TEXTS = 4096  # larger buckets are compared in parts of about so many texts
 FEW_TEXTS = 500_000  # so many 16-byte codes are sent to every task at most
 
@@ -121,14 +122,19 @@ def similar(a: pa.Array, b: pa.Array, least: float = SIMILARITY) -> np.ndarray:
 
 
 def word_parities(words: Words) -> np.ndarray:
-    """PARITIES bits per text: whether it has an odd number of words with each remainder of their code.
+    """COARSE_PARITIES and then PARITIES bits per text: whether it has an odd number of words with each remainder of their code.
 
-    A word that is inserted or deleted turns one bit, and one that is replaced at most two.
+    Repeats of a word count as words of their own, or two of them would cancel out. A word that
+    is inserted or deleted turns one bit, and one that is replaced at most two.
     """
     rows = words.last - words.first
     row = np.repeat(np.arange(rows), np.diff(words.row))
-    counts = np.bincount(row * PARITIES + (words.code % np.uint64(PARITIES)).astype(np.int64), minlength=rows * PARITIES)
-    return np.packbits((counts & 1).astype(bool).reshape(rows, PARITIES), axis=1).view(np.int64)
+    code = _occurrence_labelled(words.code, row)
+    out = np.zeros((rows, (COARSE_PARITIES + PARITIES) // 64), np.uint64)
+    for bits, first in ((COARSE_PARITIES, 0), (PARITIES, COARSE_PARITIES // 64)):
+        at = (code % np.uint64(bits)).astype(np.int64)
+        np.bitwise_xor.at(out, (row, first + at // 64), np.uint64(1) << (at % 64).astype(np.uint64))
+    return out.view(np.int64)
 
 
 def _led(members: DataFrame, least: float) -> DataFrame:
@@ -170,7 +176,7 @@ def _pairs_left(members: DataFrame, groups: DataFrame | None, parities: DataFram
     """text_code and first: texts that share a sketch and may align, but are in different groups.
 
     Pairs are ruled out by their lengths and parities while they are joined, so only those
-    that have to be aligned are written.
+    that may match are written and aligned. A pair that shares several sketches meets in the smallest.
     """
     members = members.withColumn("component", F.col("text_code"))
     if groups is not None:
@@ -178,15 +184,22 @@ def _pairs_left(members: DataFrame, groups: DataFrame | None, parities: DataFram
             "sketch", "text_code", "words", F.coalesce("component", "text_code").alias("component"))
     mixed = (members.groupBy("sketch").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select(F.struct("sketch").alias("of"), F.ceil(F.col("n") / PART_TEXTS).cast("int").alias("parts")))
-    rows = (members.join(mixed, F.struct("sketch") == F.col("of")).select("sketch", "parts", "text_code", "words", "component")
-            .join(parities.select(F.struct("text_code").alias("of"), "parities"), F.struct("text_code") == F.col("of")).drop("of").checkpoint())
+    rows = members.join(mixed, F.struct("sketch") == F.col("of")).select("sketch", "parts", "text_code", "words", "component")
+    held = rows.groupBy("text_code").agg(F.collect_set("sketch").alias("sketches")).join(parities, "text_code")
+    rows = rows.join(held.select(F.struct("text_code").alias("of"), "sketches", "parities"), F.struct("text_code") == F.col("of")).drop("of").checkpoint()
     a = rows.select(F.struct("sketch", F.pmod(F.xxhash64("text_code"), "parts").cast("int").alias("part")).alias("at"), F.struct("*").alias("a"))
     b = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select(
         F.struct("sketch", "part").alias("in"), F.struct(*rows.columns).alias("b"))
-    most = F.floor((1 - least) * F.greatest("a.words", "b.words") + 1e-9)
-    turned = sum((F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(PARITIES // 64)), F.lit(0))
+    # An edit mends one word too many, one too few or one of each, so twice the edits are no fewer than the words
+    # that differ and the difference in length.
+    most = 2 * F.floor((1 - least) * F.greatest("a.words", "b.words") + 1e-9) - F.abs(F.col("a.words") - F.col("b.words"))
+    coarse = COARSE_PARITIES // 64
+    turned = sum((F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(coarse)), F.lit(0))
+    turned_of_all = F.aggregate(F.sequence(F.lit(coarse), F.lit(coarse + PARITIES // 64 - 1)), F.lit(0), lambda n, i: n + F.bit_count(
+        F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])))
     return a.join(b, (F.col("at") == F.col("in")) & (F.col("a.text_code") < F.col("b.text_code")) & (F.col("a.component") != F.col("b.component"))
-                  & (F.abs(F.col("a.words") - F.col("b.words")) <= most) & (turned <= 2 * most)).select(
+                  & (turned <= most) & (turned_of_all <= most)
+                  & (F.array_min(F.array_intersect("a.sketches", "b.sketches")) == F.col("a.sketch"))).select(
         F.col("b.text_code").alias("text_code"), F.col("a.text_code").alias("first")).distinct()
 
 
@@ -209,22 +222,23 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, size, odd = [], [], []
+            rows, size, odd = [], [], [np.zeros((0, (COARSE_PARITIES + PARITIES) // 64), np.int64)]
             for w in word_chunks(batch.column(2)):
-                odd += word_parities(w).tolist()
+                odd.append(word_parities(w))
                 rows += order_min_hashes(w).view(np.int64).tolist()
                 size += np.diff(w.row).tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(size, pa.int64()),
-                                              pa.array(rows, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
+            odd = np.concatenate(odd)
+            parities = pa.ListArray.from_arrays(np.arange(len(odd) + 1, dtype=np.int32) * odd.shape[1], odd.ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(rows, pa.list_(pa.int64())), parities],
                                              names=["doc_id", "text_code", "words", "sketches", "parities"])
 
     rows = coded.mapInArrow(sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_code binary, words long, sketches array<bigint>, parities array<bigint>").checkpoint()
     texts = rows.where(F.exists("sketches", lambda s: s != 0)).groupBy("text_code").agg(F.min("words").alias("words"), F.min("sketches").alias("sketches"))
     parities = rows.groupBy("text_code").agg(F.min("parities").alias("parities"))
     pairs_of = F.transform("sketches", lambda s, i: F.xxhash64(s, F.col("sketches")[(i + 1) % SKETCHES], i))
-    shared = texts.select("text_code", "words", F.explode(F.concat("sketches", pairs_of)).alias("sketch"))
+    shared = texts.select("text_code", "words", F.posexplode(F.concat("sketches", pairs_of)).alias("place", "sketch"))
     crowd = shared.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select(F.struct("sketch").alias("of"), "n")
-    members = shared.join(crowd, F.struct("sketch") == F.col("of")).select("sketch", "text_code", "words", "n").checkpoint()
+    members = shared.join(crowd, F.struct("sketch") == F.col("of")).select("sketch", "text_code", "words", "n", "place").checkpoint()
     weight = members.groupBy("text_code").agg(F.sum("n").alias("weight"))
     members = members.drop("n").join(weight, "text_code")
 
@@ -242,7 +256,9 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
                 .select("text_code", "first", "a", "b").mapInArrow(verify, "text_code binary, first binary"))
 
     groups = _link_members(members, aligned, least)
-    links = aligned(_pairs_left(members, groups, parities, least).checkpoint()).checkpoint()
+    # Texts that share two neighbouring sketches also share each of them.
+    single = members.where(F.col("place") < SKETCHES).drop("place")
+    links = aligned(_pairs_left(single, groups, parities, least).checkpoint()).checkpoint()
     if not links.isEmpty():
         groups = components(links if groups is None else groups.union(links))
     if groups is None:
