@@ -171,3 +171,11 @@ def test_esp_replace_and_flag(spark, data_dir):
     flags = {r["test_id"]: r["process"] for r in result.tables["welltest"].collect()}
     assert flags == {1: None, 2: "x", 3: None}
     assert {r["upload_id"]: r["failed_stage"] for r in result.files.collect()} == {1: None, 2: "rules"}
+
+
+def test_warnings_look_only_at_rows_they_count(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, True, None, None, None), (1, 2, False, dt.date(2024, 1, 1), 11, "test"), (1, 3, False, None, 11, "test"), (1, 3, False, None, 11, "test"),
+         (1, 4, False, dt.date(2024, 1, 1), None, "test"), (1, 5, False, dt.date(2024, 1, 1), 11, None)],
+        "upload_id long, row_no long, marker boolean, docdate date, entityid long, origin string")
+    assert sorted(r["row_no"] for r in prod.noteworthy(rows).collect()) == [3, 4, 5]
