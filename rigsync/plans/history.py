@@ -70,11 +70,12 @@ def history_resolver(t: Tables, master: DataFrame, patches: DataFrame):
     return resolve
 
 
-def wells_and_production(t: Tables, as_of: dt.datetime) -> LoadResult:
+def wells_and_production(t: Tables, as_of: dt.datetime, keyed: bool = False) -> LoadResult:
     """The well master and the daily tables after applying their uploads in arrival order.
 
     ``id_marks`` holds the largest id that each tenant ever gave out, ids of refused wells and
     ids patched away since included. It is read where stored, so later loads go on from it.
+    ``keyed`` is as in ``load_production``.
     """
     stored, updates = t.wellheader, None
     marks = high_water_mark(stored, ["tenant"]).unionByName(t.optional("id_marks", MARKS)).groupBy("tenant").agg(F.max("max_id").alias("max_id"))
@@ -91,7 +92,7 @@ def wells_and_production(t: Tables, as_of: dt.datetime) -> LoadResult:
     candidates, patches = inserts.extra["candidates"], updates.extra["patches"]
     new = hdr.new_well_rows(candidates, stored, as_of.date(), keep=["file_order"])
     master = hdr.with_since(stored).unionByName(hdr.with_since(new, F.col("file_order")).drop("file_order"))
-    production = prod.load_production(t, resolver=history_resolver(t, master, patches))
+    production = prod.load_production(t, resolver=history_resolver(t, master, patches), keyed=keyed)
     results = [inserts, updates, production]
 
     def id_marks() -> DataFrame:
@@ -111,7 +112,7 @@ def wells_and_production(t: Tables, as_of: dt.datetime) -> LoadResult:
         summary=lambda: union_all([r.summary for r in results]),
         rejects=lambda: inserts.rejects,
         extra={"stacked": lambda: production.extra["stacked"]},
-        split=prod.split_tables,
+        split=production.split,
     )
 
 
@@ -140,5 +141,5 @@ def replay(t: Tables, as_of: dt.datetime) -> LoadResult:
         summary=lambda: union_all([r.summary for r in (wells, esp, gas_lift)]),
         rejects=lambda: wells.rejects,
         extra={"stacked": lambda: wells.extra["stacked"]},
-        split=prod.split_tables,
+        split=wells.split,
     )

@@ -1,5 +1,7 @@
 """Loads that each start from the tables of the last one, over small uploads made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 from test_loads import HEAD, base, frame, prow, upload, wells
@@ -7,6 +9,7 @@ from test_publishing import result_of
 
 from rigsync.jobs.successive import load_uploads, stacked_set
 from rigsync.operators.ids import assign_sequential_ids
+from rigsync.plans import production as prod
 from rigsync.settings import as_of
 from rigsync.sinks import series
 from rigsync.sinks.publish import Superseded
@@ -80,3 +83,12 @@ def test_ids_stay_above_numbers_taken_between_batches(spark):
     found = assign_sequential_ids(rows, ["tenant"], ["batch"], "row_no", base_ids, raised=taken).collect()
     assert {(r["tenant"], r["batch"], r["row_no"]): r["new_id"] for r in found} == {
         ("T", 1, 1): 11, ("T", 1, 2): 12, ("T", 3, 1): 13, ("T", 5, 9): 41, ("T", 7, 1): 42, ("U", 3, 1): 1}
+
+
+def test_stored_days_without_new_rows_are_not_merged_again(spark, tables):
+    stored = [{"tenant": "ACME", "entityid": 11, "docdate": dt.date(2024, 2, day), "oil": 0.5} for day in (3, 4)]
+    t = tables.with_tables(uploads=tables.uploads.where("upload_id = 3"), sumdailyproduction=frame(spark, tables.sumdailyproduction, stored))
+    load = prod.load_production(t, keyed=True)
+    assert {r["docdate"].day for r in load.extra["stacked"].collect()} == {3}
+    for found in (load.tables, load.outputs()):
+        assert sorted((r["docdate"].day, r["entityid"], r["oil"]) for r in found["sumdailyproduction"].collect()) == [(3, 11, 3.0), (4, 11, 0.5)]
