@@ -26,9 +26,9 @@ def components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] | None =
     a, b = links.columns
     edges = (links.where(F.col(a) != F.col(b))
              .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct())
-    edges, seen = _settle(edges, keep)
-    while True:
-        both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
+    edges, settled = _settle(edges, keep)
+    while not settled:
+        both = _both_ways(edges)
         least = both.groupBy("node").agg(F.min("component").alias("least")).select(F.struct("node").alias("of"), F.least("node", "least").alias("least"))
         above = (both.join(least, F.struct("node") == F.col("of")).where("component > node")
                  .select(F.col("component").alias("node"), F.col("least").alias("component")).distinct())
@@ -36,17 +36,21 @@ def components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] | None =
         joined = above.join(least, F.struct("node") == F.col("of"))
         below = joined.select("node", F.col("least").alias("component")).unionByName(
             joined.where("component > least").select(F.col("component").alias("node"), F.col("least").alias("component"))).distinct()
-        edges, now = _settle(below, keep)
-        if now == seen:
-            release(edges)
-            return edges
-        seen = now
+        edges, settled = _settle(below, keep)
+        both = least = above = joined = below = None  # or the step's shuffles stay on disk during the next
+        release(edges)
+    return edges
 
 
-def _settle(edges: DataFrame, keep: Callable[[DataFrame], DataFrame] | None) -> tuple[DataFrame, tuple]:
-    """The edges written to the shared folder, and a checksum of the set."""
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
+
+
+def _settle(edges: DataFrame, keep: Callable[[DataFrame], DataFrame] | None) -> tuple[DataFrame, bool]:
+    """The edges written to the shared folder, and whether they are stars: an id next to a smaller one has no other neighbour."""
     edges = (keep or _checkpointed)(edges)
-    return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first())
+    around = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("least"))
+    return edges, around.where("n > 1 AND least < node").agg(F.count("*")).first()[0] == 0
 
 
 def _checkpointed(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsync.llm.links import components
+from rigsync.llm.links import components, release
 from rigsync.llm.text import Words, bound_batches, mix, row_shingles, word_chunks
 
 RUN_WORDS = 5
@@ -24,6 +24,7 @@ SIMILARITY = 0.8
 PARITIES = 4096
 COARSE_PARITIES = 1024  # the same bits folded, which rule out most pairs faster
 PART_TEXTS = 4096  # larger buckets are compared in parts of about so many texts
+ROWS_AT_ONCE = 16  # texts of a block compared with all others of it in one step
 FEW_TEXTS = 500_000  # so many 16-byte codes are sent to every task at most
 
 _SEEDS = np.random.default_rng(11).integers(0, 2**63, (SKETCHES, 2)).astype(np.uint64) | np.uint64(1)
@@ -170,13 +171,51 @@ def _link_members(members: DataFrame, aligned: Callable[[DataFrame], DataFrame],
         members = placed(members.join(led, F.struct("sketch") == F.col("in")), "text_code").select(
             "sketch", "text_code", "words", "weight", F.coalesce("own", "text_code").alias("component"),
             (F.col("may_lead") & (F.coalesce("own", "text_code") != F.col("leader"))).alias("may_lead")).checkpoint()
+        met = found = led = None  # or the round's shuffles stay on disk during the next
+        release(members)
+
+
+def pairs_in_block(block: pa.Table, least: float) -> pa.Table:
+    """text_code and first: texts of a block that are in different groups and that their lengths and parities allow to align.
+
+    A block holds the texts of one part of a sketch, or of two whose texts are compared with each
+    other. A pair that shares several sketches is left to the smallest.
+    """
+    block = block.sort_by("text_code")
+    column = lambda name: block[name].combine_chunks()
+    words, part, group = column("words").to_numpy(), column("part").to_numpy(), column("component").dictionary_encode().indices.to_numpy()
+    odd, coarse = column("parities").flatten().to_numpy().reshape(len(block), -1), COARSE_PARITIES // 64
+    sketch, two_parts = block["sketch"][0].as_py(), block["low"][0] != block["high"][0]
+    # Two texts of different groups are never both in the largest one.
+    largest = group == np.bincount(group).argmax()
+    few, every = np.flatnonzero(~largest), np.arange(len(block))
+    bits = np.ascontiguousarray(odd[:, :coarse].T)
+    found = []
+    for start in range(0, len(few), ROWS_AT_ONCE):
+        a = few[start:start + ROWS_AT_ONCE, None]
+        # An edit mends one word too many, one too few or one of each, so twice the edits are no fewer than the words
+        # that differ and the difference in length.
+        most = 2 * np.floor((1 - least) * np.maximum(words[a], words) + 1e-9) - np.abs(words[a] - words)
+        turned = np.zeros(most.shape, np.uint16)
+        for of_word in bits:
+            turned += np.bitwise_count(of_word[a] ^ of_word)
+        near = (group[a] != group) & (turned <= most) & (largest | (a < every))
+        if two_parts:
+            near &= part[a] != part
+        i, b = np.nonzero(near)
+        a, most = a[i, 0], most[i, b]
+        near = np.bitwise_count(odd[a, coarse:] ^ odd[b, coarse:]).sum(1, dtype=np.int64) <= most
+        found += zip(np.minimum(a, b)[near].tolist(), np.maximum(a, b)[near].tolist(), strict=True)
+    held = {i: set(block["sketches"][i].as_py()) for i in {i for pair in found for i in pair}}
+    found = [(a, b) for a, b in found if min(held[a] & held[b]) == sketch]
+    return pa.table({name: column("text_code").take(pa.array([pair[k] for pair in found], pa.int64())) for name, k in (("text_code", 1), ("first", 0))})
 
 
 def _pairs_left(members: DataFrame, groups: DataFrame | None, parities: DataFrame, least: float) -> DataFrame:
     """text_code and first: texts that share a sketch and may align, but are in different groups.
 
-    Pairs are ruled out by their lengths and parities while they are joined, so only those
-    that may match are written and aligned. A pair that shares several sketches meets in the smallest.
+    The texts of a sketch are dealt into parts of bounded size, and each two parts are compared
+    as a block. Only pairs that may match are written and aligned.
     """
     members = members.withColumn("component", F.col("text_code"))
     if groups is not None:
@@ -184,23 +223,13 @@ def _pairs_left(members: DataFrame, groups: DataFrame | None, parities: DataFram
             "sketch", "text_code", "words", F.coalesce("component", "text_code").alias("component"))
     mixed = (members.groupBy("sketch").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select(F.struct("sketch").alias("of"), F.ceil(F.col("n") / PART_TEXTS).cast("int").alias("parts")))
-    rows = members.join(mixed, F.struct("sketch") == F.col("of")).select("sketch", "parts", "text_code", "words", "component")
+    rows = members.join(mixed, F.struct("sketch") == F.col("of")).select(
+        "sketch", "text_code", "words", "component", "parts", F.pmod(F.xxhash64("text_code"), "parts").cast("int").alias("part"))
     held = rows.groupBy("text_code").agg(F.collect_set("sketch").alias("sketches")).join(parities, "text_code")
-    rows = rows.join(held.select(F.struct("text_code").alias("of"), "sketches", "parities"), F.struct("text_code") == F.col("of")).drop("of").checkpoint()
-    a = rows.select(F.struct("sketch", F.pmod(F.xxhash64("text_code"), "parts").cast("int").alias("part")).alias("at"), F.struct("*").alias("a"))
-    b = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select(
-        F.struct("sketch", "part").alias("in"), F.struct(*rows.columns).alias("b"))
-    # An edit mends one word too many, one too few or one of each, so twice the edits are no fewer than the words
-    # that differ and the difference in length.
-    most = 2 * F.floor((1 - least) * F.greatest("a.words", "b.words") + 1e-9) - F.abs(F.col("a.words") - F.col("b.words"))
-    coarse = COARSE_PARITIES // 64
-    turned = sum((F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(coarse)), F.lit(0))
-    turned_of_all = F.aggregate(F.sequence(F.lit(coarse), F.lit(coarse + PARITIES // 64 - 1)), F.lit(0), lambda n, i: n + F.bit_count(
-        F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])))
-    return a.join(b, (F.col("at") == F.col("in")) & (F.col("a.text_code") < F.col("b.text_code")) & (F.col("a.component") != F.col("b.component"))
-                  & (turned <= most) & (turned_of_all <= most)
-                  & (F.array_min(F.array_intersect("a.sketches", "b.sketches")) == F.col("a.sketch"))).select(
-        F.col("b.text_code").alias("text_code"), F.col("a.text_code").alias("first")).distinct()
+    blocks = (rows.join(held.select(F.struct("text_code").alias("of"), "sketches", "parities"), F.struct("text_code") == F.col("of")).drop("of")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other"))
+    return blocks.groupBy("sketch", "low", "high").applyInArrow(lambda block: pairs_in_block(block, least), "text_code binary, first binary")
 
 
 def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
