@@ -48,13 +48,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _settle(edges: DataFrame, keep: Callable[[DataFrame], DataFrame] | None) -> tuple[DataFrame, bool]:
     """The edges written to the shared folder, and whether they are stars: an id next to a smaller one has no other neighbour."""
-    edges = (keep or _checkpointed)(edges)
+    edges = (keep or checkpointed)(edges)
     around = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("least"))
     return edges, around.where("n > 1 AND least < node").agg(F.count("*")).first()[0] == 0
 
 
-def _checkpointed(edges: DataFrame) -> DataFrame:
-    edges = edges.checkpoint()
+def checkpointed(edges: DataFrame, parts: int | None = None) -> DataFrame:
+    """The edges written to the shared folder, in at most ``parts`` files.
+
+    Each file takes a task of its own, so small tables should have few.
+    """
+    edges = (edges.coalesce(parts) if parts else edges).checkpoint()
     # A checkpoint keeps the estimated size, which each join squares; without it, planning stays short.
     spark = edges.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(edges._jdf.toJavaRDD(), edges._jdf.schema()), spark)

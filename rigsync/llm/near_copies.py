@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsync.llm.links import components, release
+from rigsync.llm.links import checkpointed, components, release
 from rigsync.llm.text import Words, bound_batches, mix, row_shingles, word_chunks
 
 RUN_WORDS = 5
@@ -25,6 +25,7 @@ PARITIES = 4096
 COARSE_PARITIES = 1024  # the same bits folded, which rule out most pairs faster
 PART_TEXTS = 4096  # larger buckets are compared in parts of about so many texts
 ROWS_AT_ONCE = 16  # texts of a block compared with all others of it in one step
+PART_ROWS = 100_000  # rows of ids that a task writes at least, where there are more tasks than a few per core
 FEW_TEXTS = 500_000  # so many 16-byte codes are sent to every task at most
 
 _SEEDS = np.random.default_rng(11).integers(0, 2**63, (SKETCHES, 2)).astype(np.uint64) | np.uint64(1)
@@ -148,7 +149,7 @@ def _led(members: DataFrame, least: float) -> DataFrame:
     ).select("sketch", "text_code", F.col("lead.text_code").alias("first"))
 
 
-def _link_members(members: DataFrame, aligned: Callable[[DataFrame], DataFrame], least: float) -> DataFrame | None:
+def _link_members(members: DataFrame, aligned: Callable[[DataFrame], DataFrame], least: float, parts: int) -> DataFrame | None:
     """node and component of the texts that align with a leader of one of their buckets; None if no two do.
 
     ``members`` has text_code, words and weight for each sketch that texts share. The most
@@ -159,18 +160,18 @@ def _link_members(members: DataFrame, aligned: Callable[[DataFrame], DataFrame],
     groups = None
     members = members.withColumns({"component": F.col("text_code"), "may_lead": F.lit(True)})
     while True:
-        met = _led(members, least).checkpoint()
+        met = _led(members, least).coalesce(parts).checkpoint()
         links = aligned(met.select("text_code", "first").distinct()).checkpoint()
         if links.isEmpty():
             return groups
-        groups = components(links if groups is None else groups.union(links))
+        groups = components(links if groups is None else groups.union(links), lambda edges: checkpointed(edges, parts))
         found = met.join(links.select(F.struct("text_code", "first").alias("pair")), F.struct("text_code", "first") == F.col("pair"), "left_semi")
         placed = lambda rows, code: rows.join(groups.select(F.struct("node").alias("of"), F.col("component").alias("own")), F.struct(code) == F.col("of"), "left")
         led = placed(found.groupBy("sketch").agg(F.first("first").alias("first")), "first").select(
             F.struct("sketch").alias("in"), F.coalesce("own", "first").alias("leader"))
         members = placed(members.join(led, F.struct("sketch") == F.col("in")), "text_code").select(
             "sketch", "text_code", "words", "weight", F.coalesce("own", "text_code").alias("component"),
-            (F.col("may_lead") & (F.coalesce("own", "text_code") != F.col("leader"))).alias("may_lead")).checkpoint()
+            (F.col("may_lead") & (F.coalesce("own", "text_code") != F.col("leader"))).alias("may_lead")).coalesce(parts).checkpoint()
         met = found = led = None  # or the round's shuffles stay on disk during the next
         release(members)
 
@@ -268,6 +269,7 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     shared = texts.select("text_code", "words", F.posexplode(F.concat("sketches", pairs_of)).alias("place", "sketch"))
     crowd = shared.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select(F.struct("sketch").alias("of"), "n")
     members = shared.join(crowd, F.struct("sketch") == F.col("of")).select("sketch", "text_code", "words", "n", "place").checkpoint()
+    parts = 3 * docs.sparkSession.sparkContext.defaultParallelism + members.count() // PART_ROWS
     weight = members.groupBy("text_code").agg(F.sum("n").alias("weight"))
     members = members.drop("n").join(weight, "text_code")
 
@@ -277,19 +279,19 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     def aligned(pairs: DataFrame) -> DataFrame:
         # One copy of each text that is in a pair. Where few are, their codes go to the texts, and no other text moves.
-        wanted = pairs.select("text_code").union(pairs.select("first")).distinct().checkpoint()
+        wanted = pairs.select("text_code").union(pairs.select("first")).distinct().coalesce(parts).checkpoint()
         wanted = F.broadcast(wanted) if wanted.count() <= FEW_TEXTS else wanted
         held = coded.select("text_code", "text").join(wanted, "text_code", "left_semi").groupBy("text_code").agg(F.first("text").alias("text"))
         return (pairs.join(held.withColumnRenamed("text", "a"), "text_code")
                 .join(held.select(F.col("text_code").alias("first"), F.col("text").alias("b")), "first")
                 .select("text_code", "first", "a", "b").mapInArrow(verify, "text_code binary, first binary"))
 
-    groups = _link_members(members, aligned, least)
+    groups = _link_members(members, aligned, least, parts)
     # Texts that share two neighbouring sketches also share each of them.
     single = members.where(F.col("place") < SKETCHES).drop("place")
     links = aligned(_pairs_left(single, groups, parities, least).checkpoint()).checkpoint()
     if not links.isEmpty():
-        groups = components(links if groups is None else groups.union(links))
+        groups = components(links if groups is None else groups.union(links), lambda edges: checkpointed(edges, parts))
     if groups is None:
         groups = members.select(F.col("text_code").alias("node"), F.col("text_code").alias("component")).limit(0)
     grouped = rows.select("doc_id", "text_code").join(
